@@ -23,6 +23,7 @@ from panelmart.operators import quality as q
 from panelmart.operators import reshape
 from panelmart.plans import incremental, marts, rebuild, scoring
 from panelmart.plans.star import DIMENSION, MEASURE_FACT, PERIOD_FACT, Star, build_star, resolve
+from panelmart.session import checkpoint_dir
 from panelmart.sources.tables import LONG_SOURCE, NAME_RULES, POPULATION, SPINE, Sources, load_sources, read_raw
 from panelmart.sources.warehouse import Warehouse, default_root, replace_table as _replace
 
@@ -33,11 +34,13 @@ def warehouse_for(spark: SparkSession, source_dir: str, warehouse: str | None =
     """The table store of a source folder: ``warehouse`` or one folder per source under the checkpoint dir."""
     if warehouse is None:
         digest = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+        checkpoint_dir(spark)
         warehouse = default_root(spark, "panelmart-warehouse", digest)
     return Warehouse(spark, warehouse)
 
 
 def _sources(spark, source_dir, with_scenarios=False) -> Sources:
+    checkpoint_dir(spark)
     return load_sources(spark, source_dir, with_scenarios)
 
 
