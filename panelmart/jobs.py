@@ -6,7 +6,7 @@ publish tables write them to an atomic table store (:class:`Warehouse`) whose
 root defaults to a folder under the session's ``spark.checkpoint.dir``, the
 cluster's shared scratch space; pass ``warehouse`` to choose another.
 
-Analytical jobs build the star in the same run. Its tables are checkpointed once
+Analytical jobs build the star in the same run. Its tables are stored once
 so a mart that reads the fact several times (joins, scalar subqueries for the
 scaling extents) never repeats the aggregation of the long source.
 """
@@ -23,7 +23,7 @@ from panelmart.operators import quality as q
 from panelmart.operators import reshape
 from panelmart.plans import incremental, marts, rebuild, scoring
 from panelmart.plans.star import DIMENSION, MEASURE_FACT, PERIOD_FACT, Star, build_star, resolve
-from panelmart.session import checkpoint_dir
+from panelmart.session import checkpoint_dir, stash
 from panelmart.sources.tables import LONG_SOURCE, NAME_RULES, POPULATION, SPINE, Sources, load_sources, read_raw
 from panelmart.sources.warehouse import Warehouse, default_root, replace_table as _replace
 
@@ -53,7 +53,9 @@ def _star(spark, source_dir, gate=False, checked=False, with_scenarios=False):
     """Sources, resolution and the star, its tables stored once for the job's reuse."""
     src, res = _resolved(spark, source_dir, with_scenarios)
     built = build_star(src, res, gate=gate)
-    star = Star(*(t.checkpoint(eager=True) for t in (built.dim_country, built.fact_coffee, built.fact_population)))
+    # Only the measure fact aggregates the large source; the dimension and the
+    # population fact derive from small inputs and the stored resolution.
+    star = Star(built.dim_country, stash(built.fact_coffee, "fact_coffee"), built.fact_population)
     if checked:
         q.assert_no_violations(rebuild.star_checks(star))
     return src, res, star
@@ -66,8 +68,8 @@ def _panel(spark, source_dir, **kw):
 
 def _scorecard_and_growth(spark, source_dir, **kw):
     src, res, star, p = _panel(spark, source_dir, **kw)
-    card = marts.market_scorecard(p).checkpoint(eager=True)
-    pcg = marts.per_capita_growth(p).checkpoint(eager=True)
+    card = stash(marts.market_scorecard(p), "market_scorecard")
+    pcg = stash(marts.per_capita_growth(p), "per_capita_growth")
     return src, star, card, pcg
 
 
@@ -127,7 +129,7 @@ def reconciliation_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def unresolved_names(spark: SparkSession, source_dir: str) -> DataFrame:
     """The unresolved names; raises (after storing them) when there is any."""
     _, res = _resolved(spark, source_dir)
-    rows = rs.unresolved_names(res).select("source_name", "reason").checkpoint(eager=True)
+    rows = stash(rs.unresolved_names(res).select("source_name", "reason"), "unresolved_names")
     rs.assert_resolved(res)
     return rows
 
@@ -298,7 +300,7 @@ def check_magnitude(spark: SparkSession, source_dir: str, year: int = 2020,
         people = star.fact_population.where(F.col("year") == year).agg(F.sum("population")).first()[0] or 0
         lo = float(people) * min_kg_per_head if lo is None else lo
         hi = float(people) * max_kg_per_head if hi is None else hi
-    result = q.check_magnitude(marts.global_trend(star.fact_coffee), year, lo, hi).checkpoint(eager=True)
+    result = stash(q.check_magnitude(marts.global_trend(star.fact_coffee), year, lo, hi), "check_magnitude")
     row = result.first()
     if not row["passed"]:
         raise q.ConstraintError(
@@ -369,8 +371,8 @@ def rank_markets(spark: SparkSession, source_dir: str, scenario_id: int = 1, k:
 def backtest_ranking(spark: SparkSession, source_dir: str, as_of: int = 2015, horizon: int = 5) -> DataFrame:
     _, _, star = _star(spark, source_dir)
     past = marts.panel(star.filter_years(as_of))
-    card = marts.market_scorecard(past).checkpoint(eager=True)
-    pcg = marts.per_capita_growth(past).checkpoint(eager=True)
+    card = stash(marts.market_scorecard(past), "market_scorecard")
+    pcg = stash(marts.per_capita_growth(past), "per_capita_growth")
     ranked = scoring.rank_all(scoring.score_candidates(card, pcg))
     per_capita = marts.consumption_per_capita(marts.panel(star))
     return scoring.backtest_ranking(ranked, per_capita, as_of, horizon)
@@ -468,7 +470,7 @@ def upsert_facts(spark: SparkSession, source_dir: str, after_batch: int = 60, wa
     """Upsert the loads after ``after_batch`` into the fact built from the earlier loads, and store it."""
     src, mapping = _mapping(spark, source_dir)
     obs = src.observations
-    current = reshape.build_measure_fact(obs.where(F.col("load_batch") <= after_batch), mapping).checkpoint(eager=True)
+    current = stash(reshape.build_measure_fact(obs.where(F.col("load_batch") <= after_batch), mapping), "fact_coffee")
     updated = incremental.upsert_facts(current, obs, mapping, after_batch)
     return _replace(warehouse_for(spark, source_dir, warehouse), "fact_coffee_upserted", updated)
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelmart.session import stash
+
 
 def lag_rows(df: DataFrame, key: str, period: str, col: str, n: int, alias: str) -> DataFrame:
     """The value ``n`` rows earlier in the entity's period order (gaps skipped)."""
@@ -75,7 +77,7 @@ def top_k_per_group(df: DataFrame, group, order: list[Column], k: int, rank_col:
 def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
     """Positions 1..n over the whole table without gathering it in one task.
 
-    The rows are range-partitioned and sorted by ``order`` and checkpointed, so
+    The rows are range-partitioned and sorted by ``order`` and stored, so
     each partition holds a contiguous slice of the order. Per-partition row
     counts (one small row per partition) give each partition's offset, and a
     row's position is its offset plus its index inside the partition. ``order``
@@ -85,8 +87,8 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> D
         df.orderBy(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
+    tagged = stash(tagged, "ranked")
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     offsets = counts.withColumn(
         "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))

@@ -136,21 +136,26 @@ def check_magnitude(trend: DataFrame, year: int, lo: float, hi: float) -> DataFr
     )
 
 
-def assert_no_violations(checks: dict[str, DataFrame]) -> None:
+def assert_no_violations(checks: dict[str, DataFrame], max_listed: int = 20) -> None:
     """Raise when any violation report has a row or any counter is above zero.
 
-    Every report is a small result (violating keys or a handful of counters),
-    so each is gathered and summarised in the message.
+    All reports are gathered by one job: each report is cut to its violating
+    rows (a counter report to its non-zero counters), rendered as text, and at
+    most ``max_listed`` rows per report are kept for the message.
     """
-    problems = []
+    parts = []
     for name, df in checks.items():
         count_col = next((c for c in ("violations", "null_count") if c in df.columns), None)
         bad = df.where(F.col(count_col) > 0) if count_col else df
-        rows = bad.limit(20).collect()
-        if rows:
-            problems.append(f"{name}: " + "; ".join(str(r.asDict()) for r in rows))
-    if problems:
-        raise ConstraintError("constraint checks failed, nothing published: " + " | ".join(problems))
+        text = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
+        parts.append(bad.select(F.lit(name).alias("report"), text.alias("row")).limit(max_listed))
+    rows = _union(parts).collect()
+    if rows:
+        by_report: dict[str, list[str]] = {}
+        for r in rows:
+            by_report.setdefault(r["report"], []).append(r["row"])
+        detail = " | ".join(f"{k}: " + "; ".join(v) for k, v in by_report.items())
+        raise ConstraintError("constraint checks failed, nothing published: " + detail)
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:

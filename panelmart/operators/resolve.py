@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelmart.functions.text import match_key
+from panelmart.session import stash
 
 EXCLUDED, EXACT, OVERRIDE, UNRESOLVED = "excluded", "exact", "override", "unresolved"
 RESOLVED_TIERS = (EXACT, OVERRIDE)
@@ -280,4 +281,4 @@ def suggest_matches(resolution: DataFrame, spine: DataFrame, k: int = 3, start_b
 
 def _checkpointed(df: DataFrame) -> DataFrame:
     """Materialise an intermediate result and cut its lineage, in the session's checkpoint folder."""
-    return df.checkpoint(eager=True)
+    return stash(df, "suggest")

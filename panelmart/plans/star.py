@@ -1,7 +1,7 @@
 """From raw sources to the star: resolution, gate, dimension and two facts.
 
 The resolution is small (one row per distinct source name) but every later
-step reads it, so it is checkpointed once: the distinct scan of the long source
+step reads it, so it is stored once: the distinct scan of the long source
 and the Python name folding run a single time, and the gate, the builders and
 the reports all read the stored result.
 """
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from panelmart.operators import reshape
 from panelmart.operators.resolve import assert_resolved, resolve_names, resolved_codes, resolved_mapping
+from panelmart.session import stash
 from panelmart.sources.tables import Sources
 
 DIMENSION = "dim_country"
@@ -44,7 +45,7 @@ class Star:
 def resolve(src: Sources, checkpoint: bool = True) -> DataFrame:
     """The resolution of every distinct source name, stored once for reuse."""
     res = resolve_names(src.observations.select("country_name"), src.spine, src.name_rules)
-    return res.checkpoint(eager=True) if checkpoint else res
+    return stash(res, "resolution") if checkpoint else res
 
 
 def build_star(src: Sources, resolution: DataFrame, gate: bool = True) -> Star:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -19,3 +21,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     chosen = f"{base}/_panelmart_checkpoints"
     spark.sparkContext.setCheckpointDir(chosen)
     return chosen
+
+
+def stash(df: DataFrame, label: str = "stash") -> DataFrame:
+    """Store an intermediate result once in the checkpoint folder and continue from the stored copy.
+
+    One job computes and writes the rows; later reads scan the files, so a lost
+    executor never forces the work to be redone and the plan's lineage ends here.
+    (An eager ``checkpoint()`` would compute the plan twice: once to count, once
+    to write.)
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/panelmart-stash/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
