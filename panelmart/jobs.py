@@ -173,6 +173,12 @@ def build_measure_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     return reshape.build_measure_fact(src.observations, mapping)
 
 
+def unit_aware_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The measure fact converting each observation by its own unit of measure."""
+    src, mapping = _mapping(spark, source_dir)
+    return reshape.build_unit_aware_fact(src.observations, mapping)
+
+
 def build_period_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     src, res = _resolved(spark, source_dir)
     return reshape.build_period_fact(src.population, rs.resolved_codes(res))
@@ -281,6 +287,10 @@ def apparent_consumption(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.apparent_consumption(_star(spark, source_dir)[2].fact_coffee)
 
 
+def consumption_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.consumption_share(_star(spark, source_dir)[2].fact_coffee)
+
+
 def ranking_dropouts(spark: SparkSession, source_dir: str) -> DataFrame:
     _, star, card, _ = _scorecard_and_growth(spark, source_dir)
     return marts.ranking_dropouts(card, star.fact_population)

@@ -26,6 +26,13 @@ KEPT_ATTRIBUTES = {
 # Thousands of 60 kg bags to kilograms.
 BAG_UNIT_KG = 60_000
 MEASURE_TYPE = "decimal(24,4)"
+# Kilograms per unit of each reported unit of measure.
+UNIT_KG = {
+    "(1000 60 KG BAGS)": 60_000,
+    "(60 KG BAGS)": 60,
+    "(1000 MT)": 1_000_000,
+}
+DEFAULT_UNIT = "(1000 60 KG BAGS)"
 MEASURES = tuple(KEPT_ATTRIBUTES.values())
 
 
@@ -128,3 +135,34 @@ def build_period_fact(wide: DataFrame, codes: DataFrame, id_col: str = "country_
     """Population per resolved code and year; aggregates and unused codes are absent."""
     kept = wide.join(codes.select(F.col("iso3").alias(id_col)), id_col, "left_semi")
     return unpivot_periods(kept, id_col).withColumnRenamed(id_col, "iso3")
+
+
+class UnknownUnitError(ValueError):
+    """Observations carry a unit of measure with no known conversion."""
+
+
+def build_unit_aware_fact(
+    observations: DataFrame,
+    mapping: DataFrame,
+    attributes=KEPT_ATTRIBUTES,
+    unit_kg: dict = UNIT_KG,
+    default_unit: str = DEFAULT_UNIT,
+) -> DataFrame:
+    """The measure fact with every observation converted by its own unit.
+
+    A NULL unit is taken as ``default_unit``. Any other unit without a factor
+    stops the build, naming the units, because converting it would be a guess.
+    """
+    kept = kept_observations(observations, attributes)
+    unit = F.coalesce(F.col("unit_description"), F.lit(default_unit))
+    unknown = kept.where(~unit.isin(*unit_kg)).select(unit.alias("unit")).distinct().limit(50).collect()
+    if unknown:
+        raise UnknownUnitError("no conversion for unit(s): " + ", ".join(repr(r["unit"]) for r in unknown))
+    factor = None
+    for name, kg in unit_kg.items():
+        factor = (F.when(unit == name, F.lit(kg)) if factor is None else factor.when(unit == name, F.lit(kg)))
+    value_kg = F.coalesce(F.col("value"), F.lit(0)) * factor.cast("decimal(12,0)")
+    per_name = kept.groupBy("country_name", "market_year", "attribute_description").agg(F.sum(value_kg).alias("value"))
+    keyed = attach_key(per_name, mapping)
+    fact = pivot_sum(keyed, ["iso3", "market_year"], "attribute_description", "value", attributes, MEASURE_TYPE)
+    return fact.select(F.col("iso3"), F.col("market_year").cast("smallint").alias("market_year"), *attributes.values())

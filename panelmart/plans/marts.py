@@ -155,6 +155,21 @@ def supply_concentration(fact: DataFrame, k: int = 2) -> DataFrame:
     )
 
 
+def consumption_share(fact: DataFrame) -> DataFrame:
+    """Each code's share of world domestic consumption per market year.
+
+    Yearly totals are a grouped aggregate joined back on the year, so no task
+    ever holds all codes of a year.
+    """
+    totals = fact.groupBy("market_year").agg(F.sum("domestic_consumption_kg").alias("_world"))
+    joined = fact.select("iso3", "market_year", "domestic_consumption_kg").join(totals, "market_year")
+    return joined.select(
+        "iso3", F.col("market_year").alias("year"), "domestic_consumption_kg",
+        F.col("_world").cast(TOTAL_TYPE).alias("world_consumption_kg"),
+        F.when(F.col("domestic_consumption_kg").isNotNull(), safe_ratio("domestic_consumption_kg", "_world")).alias("share"),
+    )
+
+
 def ranking_dropouts(scorecard: DataFrame, fact_population: DataFrame) -> DataFrame:
     """Scorecard entities whose latest-year population is missing, with their last population year."""
     last = fact_population.groupBy("iso3").agg(F.max("year").alias("last_population_year"))
