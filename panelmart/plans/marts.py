@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from panelmart.functions.numeric import cagr, pct_change, safe_ratio
 from panelmart.operators.panel import extents, lag_rows, latest_per_entity, minmax, top_k_per_group, value_at_offset
 from panelmart.plans.star import Star
+from panelmart.session import stash
 
 GROWTH_ROWS = 5
 TOTAL_TYPE = "decimal(38,4)"
@@ -70,10 +71,12 @@ def market_scorecard(p: DataFrame) -> DataFrame:
                  "kg_per_capita", "population", "cagr_5y"),
         "iso3", "market_year",
     )
-    card = latest.select(
+    # Stored once: the extents below are scalar subqueries over these rows, and
+    # without the stored copy each would re-run the panel's window over the fact.
+    card = stash(latest.select(
         "iso3", "country_name", "continent", F.col("market_year").alias("latest_year"),
         F.col("domestic_consumption_kg").alias("market_size_kg"), "kg_per_capita", "population", "cagr_5y",
-    )
+    ), "scorecard_rows")
     growth = F.coalesce(F.col("cagr_5y"), F.lit(0.0))
     size_lo, size_hi = extents(card, "market_size_kg")
     g_lo, g_hi = extents(card, growth)

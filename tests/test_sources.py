@@ -91,3 +91,14 @@ def test_append_skips_a_replayed_batch(spark, scratch):
     assert wh.append("log", spark.range(3), 1)
     assert not wh.append("log", spark.range(3), 1)
     assert wh.read("log").count() == 5 and wh.last_batch("log") == 1
+
+
+def test_layers_expose_published_tables_as_views(spark, scratch):
+    from panelmart.schemas import define_layers
+
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    wh.replace({"dim_country": spark.createDataFrame([("AAA", "Alpha", "AA", None, None)],
+                                                     "iso3 string, country_name string, iso2 string, continent string, region string")})
+    assert define_layers(spark, wh) == ["core.dim_country"]
+    assert spark.table("core.dim_country").first().iso3 == "AAA"
+    assert spark.sql("SELECT count(*) AS n FROM core.dim_country WHERE iso2 = :c", args={"c": "AA"}).first().n == 1
