@@ -368,6 +368,12 @@ def weight_sensitivity(spark: SparkSession, source_dir: str) -> DataFrame:
     return scoring.weight_sensitivity(scoring.with_growth(card, pcg), _scenarios(src), 3)
 
 
+def rank_changes(spark: SparkSession, source_dir: str, baseline_id: int = 1) -> DataFrame:
+    """Each scenario's candidates with their position there and under the baseline scenario."""
+    src, _, card, pcg = _scorecard_and_growth(spark, source_dir, with_scenarios=True)
+    return scoring.rank_changes(scoring.with_growth(card, pcg), _scenarios(src), baseline_id)
+
+
 def rank_markets(spark: SparkSession, source_dir: str, scenario_id: int = 1, k: int = 12) -> DataFrame:
     """The ranking end to end: gated, checked star, marts, and the scenario's leaderboard."""
     src, _, card, pcg = _scorecard_and_growth(spark, source_dir, gate=True, checked=True, with_scenarios=True)

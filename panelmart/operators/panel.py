@@ -75,24 +75,40 @@ def top_k_per_group(df: DataFrame, group, order: list[Column], k: int, rank_col:
 
 
 def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
-    """Positions 1..n over the whole table without gathering it in one task.
+    """Positions 1..n over the whole table without gathering it in one task."""
+    return rank_within_groups(df, [], order, rank_col)
 
-    The rows are range-partitioned and sorted by ``order`` and stored, so
-    each partition holds a contiguous slice of the order. Per-partition row
-    counts (one small row per partition) give each partition's offset, and a
-    row's position is its offset plus its index inside the partition. ``order``
-    must be a total order (end it with a unique key).
+
+def rank_within_groups(df: DataFrame, group, order: list[Column], rank_col: str = "rank") -> DataFrame:
+    """Positions 1..n inside every group (or the whole table when ``group`` is empty), no limit.
+
+    A group may hold most of the table, so no group is ever sorted in one task.
+    The rows are range-partitioned and sorted by group and ``order`` and stored,
+    so each partition holds contiguous slices of the groups' orders. Row counts
+    per group and partition (at most groups + partitions small rows) give each
+    slice's offset inside its group, and a row's position is that offset plus
+    its index inside the slice. ``order`` must be a total order within a group
+    (end it with a unique key); group keys are compared NULL-safe.
     """
+    group = [group] if isinstance(group, str) else list(group)
     tagged = (
-        df.orderBy(*order)
+        df.orderBy(*[F.col(g).asc_nulls_first() for g in group], *order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
     tagged = stash(tagged, "ranked")
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
-    offsets = counts.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).select("_pid", "_offset", "_first")
-    out = tagged.join(F.broadcast(offsets), "_pid")
+    counts = tagged.groupBy(*group, "_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    w = (Window.partitionBy(*group) if group else Window).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        *[F.col(g).alias(f"_g{i}") for i, g in enumerate(group)], F.col("_pid").alias("_opid"), "_first",
+        F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"),
+    )
+    on = F.col("_pid") == F.col("_opid")
+    for i, g in enumerate(group):
+        on = on & F.col(g).eqNullSafe(F.col(f"_g{i}"))
+    # One row per group slice of a partition: AQE broadcasts it when its measured size allows.
+    out = tagged.join(offsets, on)
     position = F.col("_offset") + (F.col("_mid") - F.col("_first")) + F.lit(1)
-    return out.withColumn(rank_col, position.cast("int")).drop("_pid", "_mid", "_offset", "_first")
+    return out.withColumn(rank_col, position.cast("int")).drop(
+        "_pid", "_opid", "_mid", "_offset", "_first", *[f"_g{i}" for i in range(len(group))]
+    )

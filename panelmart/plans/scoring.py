@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelmart.functions.numeric import round_places
-from panelmart.operators.panel import extents, global_rank, minmax, ranked, top_k, top_k_per_group
+from panelmart.operators.panel import extents, global_rank, minmax, rank_within_groups, ranked, top_k, top_k_per_group
+from panelmart.session import stash
 
 # Scenario tables are broadcast to every candidate only up to this many rows;
 # larger tables are processed in slices of this size.
@@ -194,6 +195,34 @@ def weight_sensitivity(base: DataFrame, scenarios: DataFrame, k: int = 3) -> Dat
     ).withColumn("in_all", F.col("n_top") == n_with_candidates)
 
 
+def scenario_ranks(base: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """Every candidate's position under every scenario, in the leaderboard's order, no limit."""
+    parts = []
+    for part in _scenario_slices(scenarios):
+        comp = _scenario_composites(base, part)
+        ranks = rank_within_groups(comp, "scenario_id", ranked(comp, "composite", "iso3"))
+        parts.append(ranks.select("scenario_id", "iso3", "rank", "composite"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def rank_changes(base: DataFrame, scenarios: DataFrame, baseline_id: int = 1) -> DataFrame:
+    """Each other scenario's candidates with their position there and under the baseline scenario.
+
+    ``rank_change`` is the baseline position minus the scenario's, so a positive
+    value is a move up. A candidate that misses the baseline's population floor
+    has no baseline position; one that misses the scenario's floor is not listed.
+    """
+    ranks = stash(scenario_ranks(base, scenarios), "scenario_ranks")
+    baseline = ranks.where(F.col("scenario_id") == F.lit(baseline_id)).select("iso3", F.col("rank").alias("baseline_rank"))
+    others = ranks.where(F.col("scenario_id") != F.lit(baseline_id))
+    return others.join(baseline, "iso3", "left").select(
+        "scenario_id", "iso3", "rank", "baseline_rank", (F.col("baseline_rank") - F.col("rank")).alias("rank_change"),
+    )
+
+
 def backtest_ranking(ranked_as_of: DataFrame, per_capita: DataFrame, as_of: int, horizon: int) -> DataFrame:
     """Each candidate ranked on data up to ``as_of`` with its realised per-head growth ``horizon`` years later."""
     pc = per_capita.select("iso3", "year", "kg_per_capita")

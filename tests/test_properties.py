@@ -57,3 +57,25 @@ def test_repartitioning_keeps_the_fact(spark, parts):
     mapping = spark.createDataFrame([("a", "X")], "source_name string, iso3 string")
     base = sorted(reshape.build_measure_fact(obs, mapping).collect())
     assert sorted(reshape.build_measure_fact(obs.repartition(parts), mapping).collect()) == base
+
+
+@SETTINGS
+@given(
+    rows=st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "b", "c", None]), st.integers(0, 5)), max_size=60),
+    parts=st.integers(1, 7),
+)
+def test_ranking_within_groups_equals_a_sort_per_group(spark, rows, parts):
+    from panelmart.operators.panel import rank_within_groups
+
+    df = spark.createDataFrame([(g, s, i) for i, (g, s) in enumerate(rows)], "g string, score int, id int")
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    try:
+        out = rank_within_groups(df, "g", [F.col("score").desc(), F.col("id").asc()]).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    expected = {}
+    for g in {g for g, _ in rows}:
+        members = sorted(((s, i) for i, (gg, s) in enumerate(rows) if gg == g), key=lambda t: (-t[0], t[1]))
+        expected.update({i: pos for pos, (_, i) in enumerate(members, 1)})
+    assert {r.id: r["rank"] for r in out} == expected
+    assert len(out) == len(rows)
