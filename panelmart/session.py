@@ -32,6 +32,8 @@ def stash(df: DataFrame, label: str = "stash") -> DataFrame:
     to write.)
     """
     spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/panelmart-stash/{label}-{uuid.uuid4().hex}"
+    # Grouped by application, so a retention job can drop a finished application's folder whole.
+    app = spark.sparkContext.applicationId
+    path = f"{checkpoint_dir(spark).rstrip('/')}/panelmart-stash/{app}/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
