@@ -1,7 +1,9 @@
 """Each job against its reference SQL on the sample tables, and plan checks at scale-relevant points."""
 
+import bisect
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from panelmart import jobs
@@ -13,9 +15,10 @@ JOB_NAMES = {"build_star": "build_star_job"}
 NAMES = sorted(n for n in oracle_queries() if not n.startswith("stream_"))
 
 
-@pytest.fixture(scope="module")
-def sample(data_root):
-    return os.path.join(data_root, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sample(data_root, request):
+    """The small scale factor, and the copy with NULLs, repeated rows and repeated keys."""
+    return os.path.join(data_root, request.param)
 
 
 @pytest.fixture(scope="module")
@@ -48,3 +51,46 @@ def test_fact_plan_aggregates_before_the_mapping_join(spark, sample):
 
 def test_unresolved_gate_fires_on_the_sample(spark, sample):
     assert jobs.unresolved_names(spark, sample).count() == 0
+
+
+def test_approximate_profile_keeps_its_error_bounds(spark, sample, con):
+    got = {r.attribute_description: r for r in jobs.approx_source_profile(spark, sample).collect()}
+    exact = con.execute(
+        "SELECT attribute_description, count(*), count(DISTINCT country_name), count(DISTINCT reporting_area) "
+        "FROM supply_obs GROUP BY 1"
+    ).fetchall()
+    assert set(got) == {e[0] for e in exact}
+    for attr, n_rows, n_names, n_areas in exact:
+        row = got[attr]
+        assert row.n_rows == n_rows
+        assert abs(row.approx_names - n_names) <= 0.05 * n_names
+        assert abs(row.approx_areas - n_areas) <= 0.05 * n_areas
+        values = sorted(v for (v,) in con.execute(
+            "SELECT CAST(value AS DOUBLE) FROM supply_obs WHERE attribute_description IS NOT DISTINCT FROM ? "
+            "AND value IS NOT NULL", [attr]).fetchall())
+        if not values:
+            assert row.median_value is None
+            continue
+        # Any rank the value holds among ties may count; the exact median's rank is (n + 1) / 2.
+        lo, hi = bisect.bisect_left(values, row.median_value) + 1, bisect.bisect_right(values, row.median_value)
+        assert lo <= hi, "the median is not one of the values"
+        mid = (len(values) + 1) / 2
+        assert min(abs(r - mid) for r in (lo, hi, min(max(mid, lo), hi))) <= 0.01 * len(values)
+
+
+def test_shapes_match_the_stored_files(spark, sample):
+    got = {r.table_name: r for r in jobs.profile_shape(spark, sample).collect()}
+    assert set(got) == {"supply_obs", "area_codes", "population_wide", "name_overrides"}
+    for name, row in got.items():
+        f = pq.ParquetFile(os.path.join(sample, f"{name}.parquet"))
+        assert (row.n_rows, row.n_columns, list(row.column_names)) == (
+            f.metadata.num_rows, len(f.schema_arrow.names), f.schema_arrow.names)
+
+
+def test_source_profile_reports_every_section(spark, sample):
+    rows = jobs.profile_sources(spark, sample).collect()
+    sections = {r.section for r in rows}
+    assert {"shape", "panel"} <= sections
+    shape = {r.item: r.value for r in rows if r.section == "shape"}
+    n = pq.ParquetFile(os.path.join(sample, "supply_obs.parquet")).metadata.num_rows
+    assert shape["supply_obs"].startswith(f"{n} rows,")
