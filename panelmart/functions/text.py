@@ -32,7 +32,9 @@ def _make_fold_udf():
 
         return names.map(one, na_action="ignore")
 
-    return F.pandas_udf(fold, T.StringType())
+    # The fold is deterministic; declaring it otherwise stops the optimizer from
+    # copying it into inferred or pushed-down filters, so it runs once per value.
+    return F.pandas_udf(fold, T.StringType()).asNondeterministic()
 
 
 _FOLD = None

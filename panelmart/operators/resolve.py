@@ -45,6 +45,16 @@ def normalize_names(names: DataFrame, col: str = "country_name") -> DataFrame:
     return distinct.select("source_name", match_key("source_name").alias("match_key"))
 
 
+def with_match_key(df: DataFrame, col: str) -> DataFrame:
+    """``df`` with the ``match_key`` of ``col``, folded once per distinct value and joined back.
+
+    Applied row by row, the key would also be copied by the optimizer into every
+    filter on it, running the Python fold more than once per row.
+    """
+    keys = normalize_names(df.where(F.col(col).isNotNull()), col).withColumnRenamed("source_name", "_name")
+    return df.join(keys, F.col(col) == F.col("_name"), "left").drop("_name")
+
+
 def spine_lookup(spine: DataFrame) -> DataFrame:
     """Label match key to code; when several spine lines share a key the later line wins.
 
@@ -52,7 +62,7 @@ def spine_lookup(spine: DataFrame) -> DataFrame:
     Lines without a label or whose key is empty are skipped.
     """
     labels = spine.where(F.col("country_name").isNotNull()).select("line_no", "iso3", "country_name")
-    keyed = labels.withColumn("match_key", match_key("country_name")).where(F.col("match_key") != "")
+    keyed = with_match_key(labels, "country_name").where(F.col("match_key") != "")
     return keyed.groupBy("match_key").agg(
         F.max_by("iso3", "line_no").alias("iso3"),
         F.count(F.lit(1)).alias("n_lines"),
@@ -194,11 +204,7 @@ def spine_collisions(spine: DataFrame) -> DataFrame:
         .where(F.col("n_lines") > 1)
         .select(F.lit("code").alias("kind"), F.col("iso3").alias("value"), "n_lines", "winner")
     )
-    keyed = (
-        spine.where(F.col("country_name").isNotNull())
-        .withColumn("match_key", match_key("country_name"))
-        .where(F.col("match_key") != "")
-    )
+    keyed = with_match_key(spine.where(F.col("country_name").isNotNull()), "country_name").where(F.col("match_key") != "")
     keys = (
         keyed.groupBy("match_key")
         .agg(

@@ -79,3 +79,25 @@ def test_ranking_within_groups_equals_a_sort_per_group(spark, rows, parts):
         expected.update({i: pos for pos, (_, i) in enumerate(members, 1)})
     assert {r.id: r["rank"] for r in out} == expected
     assert len(out) == len(rows)
+
+
+UNIT = st.one_of(st.none(), st.floats(0, 1))
+
+
+@SETTINGS
+@given(
+    rows=st.lists(st.tuples(st.one_of(st.none(), st.floats(0, 50)), st.one_of(st.none(), st.floats(-1, 5)), UNIT, UNIT),
+                  min_size=1, max_size=12),
+    weights=st.tuples(*[st.floats(0, 1)] * 4),
+)
+def test_scores_stay_between_zero_and_one(spark, rows, weights):
+    from panelmart.plans import scoring
+
+    data = [(f"C{i:02d}", "n", "c", 30_000_000, 1, p, s, None, q, g) for i, (p, g, s, q) in enumerate(rows)]
+    cands = spark.createDataFrame(
+        data, "iso3 string, country_name string, continent string, population bigint, market_size_kg int, "
+        "kg_per_capita double, size_score double, growth_score double, population_score double, per_capita_growth_5y double")
+    scored = scoring.composite_scores(scoring.candidate_scores(cands), scoring.Strategy(*weights, 0))
+    for r in scored.collect():
+        for c in ("headroom_score", "pcgrowth_score", "composite"):
+            assert r[c] is not None and -1e-9 <= r[c] <= 1 + 1e-9, (c, r)
