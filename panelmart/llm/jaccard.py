@@ -66,7 +66,7 @@ def size_class(size: int) -> tuple[int, int, int]:
     """The number of the class of set sizes that ``size`` is in, and its smallest and largest size."""
     number, low = 0, 1
     while True:
-        after = max(low + 1, ceil(low * 1.4))
+        after = max(low + 1, ceil(low * 1.25))
         if size < after:
             return number, low, after - 1
         number, low = number + 1, after
@@ -77,24 +77,28 @@ def parts_of_class(low: int, high: int, percent: int) -> tuple[int, int]:
     """Into how many parts sets of a class are cut, and how many of these two linked sets have alike at least.
 
     Linked sets, the smaller of at most ``high``, differ in so many shingles at most. More parts than
-    that leave some without a difference. Parts beyond the first such allow for parts that are empty.
+    that leave some without a difference. There are so many more that those with fewer than two
+    shingles, which say little, are not all of them in most sets.
     """
     differing = floor(high * (100 - percent) / percent + 1e-9)
     if differing == 0:
         return 1, 1
     for alike in range(2, differing + 2):
         parts = differing + alike
-        empty = parts * exp(-low / parts)
-        if empty + 4 * sqrt(empty) < alike:
-            break
-    return parts, alike
+        mean = low / parts
+        small = parts * exp(-mean) * (1 + mean)
+        if small + 2 * sqrt(small) < alike:
+            return parts, alike
+    return differing + max(2, differing // 3), max(2, differing // 3)
 
 
 def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of a set's parts. Linked sets have one in common at least.
 
-    Shingles fall into parts by hash. Of the parts that two linked sets have alike, one is not empty
-    unless a set has many empty ones; only such sets count their empty parts as well.
+    Shingles fall into parts by hash, and two linked sets have ``alike`` equal parts at least. So if
+    fewer than that have less than some number of shingles, an equal part with as many exists, and
+    smaller ones need no hash. Each set takes the largest such number; of two linked sets, the one
+    with the larger number shows that both have hashed an equal part.
     """
     size, out = len(shingles), []
     if not size:
@@ -106,13 +110,12 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
         parts, alike = parts_of_class(low, high, percent)
         salted = mixed(shingles + np.uint64(number + 1) * _ODD)
         part = (salted % np.uint64(parts)).astype(np.int64)
-        order = np.argsort(part, kind="stable")
-        met, start = np.unique(part[order], return_index=True)
-        sums = np.add.reduceat(salted[order], start)
-        if parts - len(met) >= alike:
-            empty = np.setdiff1d(np.arange(parts), met)
-            met, sums = np.append(met, empty), np.append(sums, np.zeros(len(empty), np.uint64))
-        out.append(mixed(sums + mixed((met + 1 + number * 2 ** 32).astype(np.uint64))))
+        held = np.bincount(part, minlength=parts)
+        least = np.partition(held, alike - 1)[alike - 1]  # fewer than alike parts hold less
+        sums = np.zeros(parts, np.uint64)
+        np.add.at(sums, part, salted)
+        met = np.flatnonzero(held >= least)
+        out.append(mixed(sums[met] + mixed((met + 1 + number * 2 ** 32).astype(np.uint64))))
         if low <= smallest:
             return np.concatenate(out)
         step = low - 1
