@@ -108,7 +108,7 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     while True:  # the class of the set's size, and those of smaller sets that it can be linked with
         number, low, high = size_class(step)
         parts, alike = parts_of_class(low, high, percent)
-        salted = mixed(shingles + np.uint64(number + 1) * _ODD)
+        salted = mixed(shingles + np.uint64((number + 1) * int(_ODD) % 2 ** 64))
         part = (salted % np.uint64(parts)).astype(np.int64)
         held = np.bincount(part, minlength=parts)
         least = np.partition(held, alike - 1)[alike - 1]  # fewer than alike parts hold less
