@@ -3,6 +3,7 @@
 from panelmart.functions.numeric import (
     cagr,
     format_percent,
+    format_score,
     pct_change,
     round_places,
     safe_ratio,
@@ -13,6 +14,7 @@ __all__ = [
     "cagr",
     "fold_ascii",
     "format_percent",
+    "format_score",
     "match_key",
     "pct_change",
     "round_places",

@@ -51,4 +51,9 @@ def round_places(x, places: int) -> Column:
 
 def format_percent(x, places: int = 1) -> Column:
     """A share as a percent label such as ``'12.5%'``; NULL stays NULL."""
-    return F.concat(F.format_string(f"%.{places}f", round_places(_c(x) * 100.0, places)), F.lit("%"))
+    return F.when(_c(x).isNotNull(), F.concat(F.format_string(f"%.{places}f", round_places(_c(x) * 100.0, places)), F.lit("%")))
+
+
+def format_score(x, places: int = 2) -> Column:
+    """A score as a label such as ``'score 0.72'``; NULL stays NULL."""
+    return F.when(_c(x).isNotNull(), F.concat(F.lit("score "), F.format_string(f"%.{places}f", round_places(x, places))))

@@ -129,23 +129,23 @@ def reconciliation_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def unresolved_names(spark: SparkSession, source_dir: str) -> DataFrame:
     """The unresolved names; raises (after storing them) when there is any."""
     _, res = _resolved(spark, source_dir)
-    rows = stash(rs.unresolved_names(res).select("source_name", "reason"), "unresolved_names")
     rs.assert_resolved(res)
-    return rows
+    return rs.unresolved_names(res).select("source_name", "reason")
 
 
-def resolve_source_names(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The name-to-code mapping behind the gate; the report is logged with the run."""
+def resolve_source_names(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The name-to-code mapping behind the gate; the report is published as table ``resolution_report``."""
     _, res = _resolved(spark, source_dir)
-    report = rs.reconciliation_report(res).first()
-    spark.sparkContext.setJobDescription(
-        "resolution: {n_names} names, {n_exact} exact, {n_override} override, {n_excluded} excluded, "
-        "{n_unresolved} unresolved".format(**report.asDict())
-    )
+    _replace(warehouse_for(spark, source_dir, warehouse), "resolution_report", rs.reconciliation_report(res))
     rs.assert_resolved(res)
     return rs.resolved_mapping(res)
 
 
+def override_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    src, res = _resolved(spark, source_dir)
+    return rs.override_audit(src.name_rules, src.observations, res, src.spine)
+
+
 def match_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _sources(spark, source_dir)
     return rs.match_coverage(src.observations, src.spine)
@@ -298,12 +298,12 @@ def ranking_dropouts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_magnitude(spark: SparkSession, source_dir: str, year: int = 2020,
                     lo: float | None = None, hi: float | None = None,
-                    min_kg_per_head: float = 0.05, max_kg_per_head: float = 20.0) -> DataFrame:
+                    min_kg_per_head: float = 0.5, max_kg_per_head: float = 20.0) -> DataFrame:
     """World consumption of ``year`` against bounds; raises when it lies outside.
 
     Without explicit bounds they follow from the population of the resolved
     codes that year: between ``min_kg_per_head`` and ``max_kg_per_head`` per
-    person, a band that a wrong unit factor falls out of.
+    person, a band of a factor of 40, which an error of a factor of 60 falls out of.
     """
     _, _, star = _star(spark, source_dir)
     if lo is None or hi is None:
@@ -384,6 +384,16 @@ def rank_markets(spark: SparkSession, source_dir: str, scenario_id: int = 1, k:
     return scoring.leaderboard(scoring.score_candidates(card, pcg, strategy), k)
 
 
+def dashboard_extract(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Publish the leaderboard, the market landscape and the trend together; the leaderboard's display labels."""
+    _, star, card, pcg = _scorecard_and_growth(spark, source_dir)
+    scored = stash(scoring.score_candidates(card, pcg), "composites")
+    tables = {"leaderboard": scoring.leaderboard(scored, 12), "market_landscape": scoring.market_landscape(card, pcg),
+              "trend_series": scoring.trend_series(marts.global_trend(star.fact_coffee))}
+    warehouse_for(spark, source_dir, warehouse).replace(tables)
+    return scoring.labelled_board(scored, 12)
+
+
 def backtest_ranking(spark: SparkSession, source_dir: str, as_of: int = 2015, horizon: int = 5) -> DataFrame:
     _, _, star = _star(spark, source_dir)
     past = marts.panel(star.filter_years(as_of))
@@ -431,6 +441,10 @@ def duplicate_source_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile.duplicate_source_rows(_sources(spark, source_dir).observations)
 
 
+def stale_loads(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profile.stale_loads(_sources(spark, source_dir).observations)
+
+
 def approx_source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile.approx_source_profile(_sources(spark, source_dir).observations)
 
@@ -488,7 +502,7 @@ def upsert_facts(spark: SparkSession, source_dir: str, after_batch: int = 60, wa
     obs = src.observations
     current = stash(reshape.build_measure_fact(obs.where(F.col("load_batch") <= after_batch), mapping), "fact_coffee")
     updated = incremental.upsert_facts(current, obs, mapping, after_batch)
-    return _replace(warehouse_for(spark, source_dir, warehouse), "fact_coffee_upserted", updated)
+    return _replace(warehouse_for(spark, source_dir, warehouse), MEASURE_FACT, updated)
 
 
 def fact_changes_since(spark: SparkSession, source_dir: str, after_batch: int = 60) -> DataFrame:

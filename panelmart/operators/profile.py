@@ -112,13 +112,29 @@ DUPLICATE_COLUMNS = (
 )
 
 
+def _copies_per_load(obs: DataFrame) -> DataFrame:
+    """Rows of every group of identical observations per load.
+
+    Dealt by the group's columns, so that totals over its loads need no second shuffle.
+    """
+    return obs.select(*DUPLICATE_COLUMNS, "load_batch").repartition(*DUPLICATE_COLUMNS).groupBy(
+        *DUPLICATE_COLUMNS, "load_batch").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
 def duplicate_source_rows(obs: DataFrame) -> DataFrame:
     """Groups of identical observations (NULL equal to NULL) with their row and load counts."""
-    return obs.groupBy(*DUPLICATE_COLUMNS).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("load_batch").alias("n_loads")
+    return _copies_per_load(obs).groupBy(*DUPLICATE_COLUMNS).agg(
+        F.sum("n_rows").alias("n_rows"), F.count("load_batch").alias("n_loads")
     ).where(F.col("n_rows") > 1)
 
 
+def stale_loads(obs: DataFrame) -> DataFrame:
+    """Per load its rows, and those of them that a later load sends again with the same value."""
+    later = F.max("load_batch").over(Window.partitionBy(*DUPLICATE_COLUMNS)) > F.col("load_batch")
+    return _copies_per_load(obs).withColumn("_resent", later).groupBy("load_batch").agg(
+        F.sum("n_rows").alias("n_rows"), F.coalesce(F.sum(F.when(F.col("_resent"), F.col("n_rows"))), F.lit(0)).alias("n_resent"))
+
+
 def approx_source_profile(obs: DataFrame, relative_sd: float = 0.01, accuracy: int = 10_000) -> DataFrame:
     """Per attribute: exact rows, approximate distinct names and areas, approximate median value.
 

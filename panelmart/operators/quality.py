@@ -11,11 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelmart.session import stash, stored_at
+
 YEAR_RANGE = (1960, 2035)
 
 
 class ConstraintError(RuntimeError):
-    """A built table breaks a constraint; nothing was published."""
+    """A built table breaks a constraint; nothing was published. ``path`` holds the violating rows, if any were stored."""
+
+    def __init__(self, message: str, path: str | None = None):
+        super().__init__(message)
+        self.path = path
 
 
 def check_primary_key(tables: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
@@ -136,26 +142,28 @@ def check_magnitude(trend: DataFrame, year: int, lo: float, hi: float) -> DataFr
     )
 
 
-def assert_no_violations(checks: dict[str, DataFrame], max_listed: int = 20) -> None:
+def assert_no_violations(checks: dict[str, DataFrame], shown: int = 20) -> None:
     """Raise when any violation report has a row or any counter is above zero.
 
-    All reports are gathered by one job: each report is cut to its violating
-    rows (a counter report to its non-zero counters), rendered as text, and at
-    most ``max_listed`` rows per report are kept for the message.
+    Every violating row (of a counter report, every counter above zero) is stored
+    as text at the error's ``path``. The message counts them per report and shows
+    the first ``shown`` of each in text order.
     """
     parts = []
     for name, df in checks.items():
         count_col = next((c for c in ("violations", "null_count") if c in df.columns), None)
         bad = df.where(F.col(count_col) > 0) if count_col else df
         text = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
-        parts.append(bad.select(F.lit(name).alias("report"), text.alias("row")).limit(max_listed))
-    rows = _union(parts).collect()
-    if rows:
-        by_report: dict[str, list[str]] = {}
-        for r in rows:
-            by_report.setdefault(r["report"], []).append(r["row"])
-        detail = " | ".join(f"{k}: " + "; ".join(v) for k, v in by_report.items())
-        raise ConstraintError("constraint checks failed, nothing published: " + detail)
+        parts.append(bad.select(F.lit(name).alias("report"), text.alias("row")))
+    found = stash(_union(parts), "violations")
+    totals = {r["report"]: r["n"] for r in found.groupBy("report").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if totals:
+        detail = []
+        for name in sorted(totals):
+            rows = found.where(F.col("report") == name).orderBy("row").limit(shown).collect()
+            detail.append(f"{name} ({totals[name]}): " + "; ".join(r["row"] for r in rows))
+        path = stored_at(found)
+        raise ConstraintError(f"constraint checks failed, nothing published; all rows are in {path}: " + " | ".join(detail), path)
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:

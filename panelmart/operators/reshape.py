@@ -155,7 +155,7 @@ def build_unit_aware_fact(
     """
     kept = kept_observations(observations, attributes)
     unit = F.coalesce(F.col("unit_description"), F.lit(default_unit))
-    unknown = kept.where(~unit.isin(*unit_kg)).select(unit.alias("unit")).distinct().limit(50).collect()
+    unknown = kept.where(~unit.isin(*unit_kg)).select(unit.alias("unit")).distinct().orderBy("unit").collect()
     if unknown:
         raise UnknownUnitError("no conversion for unit(s): " + ", ".join(repr(r["unit"]) for r in unknown))
     factor = None

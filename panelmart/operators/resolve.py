@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelmart.functions.text import match_key
-from panelmart.session import stash
+from panelmart.session import stash, stored_at
 
 EXCLUDED, EXACT, OVERRIDE, UNRESOLVED = "excluded", "exact", "override", "unresolved"
 RESOLVED_TIERS = (EXACT, OVERRIDE)
@@ -33,10 +33,11 @@ RESOLVED_TIERS = (EXACT, OVERRIDE)
 class UnresolvedNamesError(RuntimeError):
     """Resolution left names without a code; the run stops before anything is written."""
 
-    def __init__(self, message: str, names: list[str], total: int):
+    def __init__(self, message: str, names: list[str], path: str):
         super().__init__(message)
         self.names = names
-        self.total = total
+        self.total = len(names)
+        self.path = path
 
 
 def normalize_names(names: DataFrame, col: str = "country_name") -> DataFrame:
@@ -157,32 +158,56 @@ def reconciliation_report(resolution: DataFrame) -> DataFrame:
     )
 
 
-def assert_resolved(resolution: DataFrame, max_listed: int = 200) -> None:
-    """The resolution gate: raise, naming the unresolved names, when there is any.
+def assert_resolved(resolution: DataFrame) -> None:
+    """The resolution gate: raise, naming every unresolved name, when there is any.
 
-    This is an action and runs immediately. The message lists at most
-    ``max_listed`` names (with the missing target of a used mapping rule); the
-    complete list is :func:`unresolved_names` of the same resolution.
+    This is an action and runs immediately. A name whose mapping rule was used is
+    listed with the target that is missing from the spine. The same rows, with
+    their reasons, are stored as Parquet at the error's ``path``.
     """
     offenders = unresolved_names(resolution)
-    total = offenders.count()
-    if total == 0:
+    if offenders.isEmpty():
         return
-    sample = offenders.orderBy(F.col("source_name").asc_nulls_first()).limit(max_listed).collect()
-    listed = []
-    for r in sample:
-        if r["reason"] == "bad override":
-            listed.append(f"{r['source_name']!r} (mapping rule targets {r['map_target']!r}, not in the spine)")
-        else:
-            listed.append(repr(r["source_name"]))
-    more = f" and {total - len(sample)} more" if total > len(sample) else ""
+    stored = stash(offenders, "unresolved_names")
+    rows = stored.orderBy(F.col("source_name").asc_nulls_first()).collect()
+    listed = [
+        f"{r['source_name']!r} (mapping rule targets {r['map_target']!r}, not in the spine)"
+        if r["reason"] == "bad override" else repr(r["source_name"])
+        for r in rows
+    ]
     raise UnresolvedNamesError(
-        f"{total} source name(s) could not be resolved; add a rule for each: " + "; ".join(listed) + more,
-        [r["source_name"] for r in sample],
-        total,
+        f"{len(rows)} source name(s) could not be resolved; add a rule for each: " + "; ".join(listed),
+        [r["source_name"] for r in rows],
+        stored_at(stored),
     )
 
 
+def override_audit(rules: DataFrame, observations: DataFrame, resolution: DataFrame, spine: DataFrame) -> DataFrame:
+    """What every rule line does, and how many observations carry exactly its name.
+
+    The first that fits: ``ignored`` (another action), ``unseen`` (no such name), ``applied`` (an
+    exclusion), ``excluded`` (a mapping of an excluded name), ``exact`` (the name matches by itself),
+    ``superseded`` (a later mapping counts), ``invalid`` (its target is not in the spine), ``applied``.
+    """
+    rows = observations.groupBy(F.col("country_name").alias("source_name")).agg(F.count(F.lit(1)).alias("_rows"))
+    tiers = resolution.select("source_name", "tier")
+    is_map = F.col("action") == "map"
+    by_name = rules.groupBy("source_name").agg(
+        F.coalesce(F.bool_or(F.col("action") == "exclude"), F.lit(False)).alias("_excluded"),
+        F.max(F.when(is_map, F.col("line_no"))).alias("_last"))
+    codes = spine.select("iso3").distinct().withColumn("_known", F.lit(True))
+    joined = (rules.join(rows, "source_name", "left").join(tiers, "source_name", "left")
+              .join(by_name, "source_name", "left").join(codes, "iso3", "left"))
+    effect = (
+        F.when(~F.coalesce(F.col("action").isin("map", "exclude"), F.lit(False)), "ignored")
+        .when(F.col("_rows").isNull(), "unseen").when(F.col("action") == "exclude", "applied")
+        .when(F.col("_excluded"), "excluded").when(F.col("tier") == EXACT, "exact")
+        .when(F.col("line_no") < F.col("_last"), "superseded").when(F.col("_known").isNull(), "invalid").otherwise("applied")
+    )
+    return joined.select("line_no", "source_name", "action", "iso3",
+                         F.coalesce("_rows", F.lit(0)).cast("long").alias("n_rows"), effect.alias("effect"))
+
+
 def match_coverage(names: DataFrame, spine: DataFrame) -> DataFrame:
     """Source names split into spine hits and misses by match key alone, before any rule."""
     keyed = normalize_names(names)

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelmart.functions.numeric import round_places
+from panelmart.functions.numeric import format_percent, format_score, round_places
 from panelmart.operators.panel import extents, global_rank, minmax, rank_within_groups, ranked, top_k, top_k_per_group
 from panelmart.session import stash
 
@@ -236,6 +236,16 @@ def backtest_ranking(ranked_as_of: DataFrame, per_capita: DataFrame, as_of: int,
     )
 
 
-def headline_picks(board: DataFrame, n: int = 3) -> DataFrame:
-    """The first ``n`` leaderboard rows."""
-    return board.where(F.col("rank") <= n)
+def labelled_board(composites: DataFrame, k: int = 12, headlines: int = 3) -> DataFrame:
+    """The leaderboard's rows with their display labels; the first ``headlines`` are headlines.
+
+    Labels come from unrounded values. Missing growth leaves both growth labels NULL.
+    """
+    top = top_k(composites, ranked(composites, "composite", "iso3"), k)
+    growth = F.col("per_capita_growth_5y")
+    return top.select(
+        "rank", "iso3", "country_name", (F.col("rank") <= headlines).alias("headline"),
+        format_score("composite").alias("score_label"),
+        F.concat(format_percent(growth, 0), F.lit(" per-capita growth")).alias("growth_headline"),
+        format_percent(growth, 1).alias("growth_label"),
+    )

@@ -37,3 +37,8 @@ def stash(df: DataFrame, label: str = "stash") -> DataFrame:
     path = f"{checkpoint_dir(spark).rstrip('/')}/panelmart-stash/{app}/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def stored_at(df: DataFrame) -> str:
+    """The folder of a result that :func:`stash` stored."""
+    return df.inputFiles()[0].rpartition("/")[0]
