@@ -267,8 +267,9 @@ def similar_components(docs: DataFrame, similarity: Similarity = Similarity(), d
     tasks = shards_for(groups.count(), per_task)
     one_each = members.groupBy("node").agg(F.min("doc").alias("doc")).join(groups, "node")
     block = F.pmod(F.xxhash64("node"), F.col("_blocks"))
-    pairs = F.transform(F.sequence(F.lit(0), F.col("_blocks") - 1), lambda i: F.concat_ws(
-        "-", F.col("component"), F.least(i, block), F.greatest(i, block)))
+    # Two blocks in one task also meet themselves there.
+    others = F.filter(F.sequence(F.lit(0), F.col("_blocks") - 1), lambda i: i != block)
+    pairs = F.transform(others, lambda i: F.concat_ws("-", F.col("component"), F.least(i, block), F.greatest(i, block)))
     chosen = one_each.select("doc", "node", F.when(F.col("_blocks") == 1, F.array(
         F.pmod(F.xxhash64("component"), F.lit(tasks)).cast("string"))).otherwise(pairs).alias("tasks"))
 
