@@ -226,7 +226,7 @@ Index = Callable[[Windows, list[bytes], np.ndarray, np.ndarray], np.ndarray]
 
 
 def recurring_spans(docs: DataFrame, windows: Windows, index: Index, across: bool, per_bucket: int = 48_000_000,
-                    per_shard: int = 16_000_000) -> DataFrame:
+                    per_shard: int = 11_000_000) -> DataFrame:
     """(doc, check, start, stop) of all symbols that a recurring window covers, as spans that may overlap.
 
     ``across``: only windows that a document with a smaller id has too. Otherwise all that start anywhere else.
