@@ -24,7 +24,7 @@ from panelmart.operators import reshape
 from panelmart.plans import incremental, marts, rebuild, scoring
 from panelmart.plans.star import DIMENSION, MEASURE_FACT, PERIOD_FACT, Star, build_star, resolve
 from panelmart.session import checkpoint_dir, stash
-from panelmart.sources.tables import LONG_SOURCE, NAME_RULES, POPULATION, SPINE, Sources, load_sources, read_raw
+from panelmart.sources.tables import LONG_SOURCE, NAME_RULES, POPULATION, SPINE, Sources, load_csv_sources, load_sources, read_raw
 from panelmart.sources.warehouse import Warehouse, default_root, replace_table as _replace
 
 # -- shared building blocks ------------------------------------------------------
@@ -57,6 +57,8 @@ def _star(spark, source_dir, gate=False, checked=False, with_scenarios=False):
     # population fact derive from small inputs and the stored resolution.
     star = Star(built.dim_country, stash(built.fact_coffee, "fact_coffee"), built.fact_population)
     if checked:
+        # The checks read these several times, and the panel once more.
+        star = Star(stash(star.dim_country, "dim_country"), star.fact_coffee, stash(star.fact_population, "fact_population"))
         q.assert_no_violations(rebuild.star_checks(star))
     return src, res, star
 
@@ -68,6 +70,7 @@ def _panel(spark, source_dir, **kw):
 
 def _scorecard_and_growth(spark, source_dir, **kw):
     src, res, star, p = _panel(spark, source_dir, **kw)
+    p = stash(p, "panel")
     card = stash(marts.market_scorecard(p), "market_scorecard")
     pcg = stash(marts.per_capita_growth(p), "per_capita_growth")
     return src, star, card, pcg
@@ -210,7 +213,8 @@ def check_types(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def table_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, star, card, _ = _scorecard_and_growth(spark, source_dir)
+    _, _, star, p = _panel(spark, source_dir)
+    card = marts.market_scorecard(p)
     return q.table_counts({**star.tables(), "market_scorecard": card})
 
 
@@ -222,6 +226,12 @@ def build_star_job(spark: SparkSession, source_dir: str, warehouse: str | None =
     return rebuild.publish_star(warehouse_for(spark, source_dir, warehouse), _sources(spark, source_dir))
 
 
+def build_star_from_csv(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """The same from a folder of CSV exports instead of Parquet tables."""
+    checkpoint_dir(spark)
+    return rebuild.publish_star(warehouse_for(spark, folder, warehouse), load_csv_sources(spark, folder))
+
+
 def materialize_marts(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Publish the star from the raw tables, then replace the five marts from it."""
     wh = warehouse_for(spark, source_dir, warehouse)
@@ -292,7 +302,8 @@ def consumption_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ranking_dropouts(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, star, card, _ = _scorecard_and_growth(spark, source_dir)
+    _, _, star, p = _panel(spark, source_dir)
+    card = marts.market_scorecard(p)
     return marts.ranking_dropouts(card, star.fact_population)
 
 
@@ -396,7 +407,7 @@ def dashboard_extract(spark: SparkSession, source_dir: str, warehouse: str | Non
 
 def backtest_ranking(spark: SparkSession, source_dir: str, as_of: int = 2015, horizon: int = 5) -> DataFrame:
     _, _, star = _star(spark, source_dir)
-    past = marts.panel(star.filter_years(as_of))
+    past = stash(marts.panel(star.filter_years(as_of)), "panel")
     card = stash(marts.market_scorecard(past), "market_scorecard")
     pcg = stash(marts.per_capita_growth(past), "per_capita_growth")
     ranked = scoring.rank_all(scoring.score_candidates(card, pcg))

@@ -115,14 +115,14 @@ def build_dimension(spine: DataFrame, codes: DataFrame) -> DataFrame:
     return first.select("iso3", "country_name", "iso2", "continent", "region")
 
 
-def unpivot_periods(wide: DataFrame, id_col: str = "country_code", pattern: str = r"^y(\d{4})$") -> DataFrame:
+def unpivot_periods(wide: DataFrame, id_col: str = "country_code", pattern: str = r"^y?(\d{4})$") -> DataFrame:
     """Wide to long: one row per row and period column with a value.
 
     The period is the four digits of the column name; the head count is truncated
     toward zero. NULL (and NaN) cells give no row.
     """
     periods = period_columns(wide, pattern)
-    long = wide.select(id_col, *periods).unpivot([id_col], periods, "period", "cell")
+    long = wide.select(id_col, *[F.col(f"`{c}`") for c in periods]).unpivot([id_col], [F.col(f"`{c}`") for c in periods], "period", "cell")
     present = long.where(F.col("cell").isNotNull() & ~F.isnan(F.col("cell").cast("double")))
     return present.select(
         F.col(id_col),

@@ -2,10 +2,8 @@
 
 Most marts are projections of one per-entity-per-year *panel*: the measure fact
 with its dimension attributes, the population of the same year, consumption per
-head, and the consumption five rows earlier. The panel is one window pass
-partitioned by entity; the scorecard and the per-capita growth then reuse that
-partitioning, so the whole mart family costs one shuffle of the fact plus small
-joins.
+head, and the consumption five rows earlier. Jobs that use the panel several
+times store it first; a rebuild reads it from the first two marts it published.
 """
 
 from __future__ import annotations
@@ -29,10 +27,21 @@ def panel(star: Star, growth_rows: int = GROWTH_ROWS) -> DataFrame:
     pop = star.fact_population.select("iso3", F.col("year").alias("market_year"), "population")
     joined = fact.join(dim, "iso3", "left").join(pop, ["iso3", "market_year"], "left")
     with_ratio = joined.withColumn("kg_per_capita", safe_ratio("domestic_consumption_kg", "population"))
-    lagged = lag_rows(with_ratio, "iso3", "market_year", "domestic_consumption_kg", growth_rows, "consumption_5y_ago")
+    return with_row_growth(with_ratio, growth_rows)
+
+
+def with_row_growth(fact: DataFrame, growth_rows: int = GROWTH_ROWS) -> DataFrame:
+    """Fact rows with the consumption ``growth_rows`` rows earlier and the growth since."""
+    lagged = lag_rows(fact, "iso3", "market_year", "domestic_consumption_kg", growth_rows, "consumption_5y_ago")
     return lagged.withColumn("cagr_5y", cagr("domestic_consumption_kg", "consumption_5y_ago", growth_rows))
 
 
+def panel_from_marts(per_capita: DataFrame, growth: DataFrame) -> DataFrame:
+    """The panel's columns that later marts need, from the stored consumption per head and market growth."""
+    joined = per_capita.join(growth.select("iso3", "year", "consumption_5y_ago", "cagr_5y"), ["iso3", "year"], "left")
+    return joined.withColumnRenamed("year", "market_year")
+
+
 def consumption_per_capita(p: DataFrame) -> DataFrame:
     """Consumption per head for every fact row; rows without population are kept."""
     return p.select(
@@ -161,11 +170,11 @@ def supply_concentration(fact: DataFrame, k: int = 2) -> DataFrame:
 def consumption_share(fact: DataFrame) -> DataFrame:
     """Each code's share of world domestic consumption per market year.
 
-    Yearly totals are a grouped aggregate joined back on the year, so no task
-    ever holds all codes of a year.
+    Yearly totals are a grouped aggregate joined back on the year. A year is a
+    smallint, so they are 65,536 rows at most and are broadcast; no task ever holds all codes of a year.
     """
     totals = fact.groupBy("market_year").agg(F.sum("domestic_consumption_kg").alias("_world"))
-    joined = fact.select("iso3", "market_year", "domestic_consumption_kg").join(totals, "market_year")
+    joined = fact.select("iso3", "market_year", "domestic_consumption_kg").join(F.broadcast(totals), "market_year")
     return joined.select(
         "iso3", F.col("market_year").alias("year"), "domestic_consumption_kg",
         F.col("_world").cast(TOTAL_TYPE).alias("world_consumption_kg"),
@@ -180,18 +189,3 @@ def ranking_dropouts(scorecard: DataFrame, fact_population: DataFrame) -> DataFr
     return missing.join(last, "iso3", "left").select(
         "iso3", "country_name", "latest_year", F.col("last_population_year").cast("smallint")
     )
-
-
-def all_marts(star: Star) -> dict[str, DataFrame]:
-    """The five published marts, keyed by table name."""
-    p = panel(star)
-    return {
-        "consumption_per_capita": consumption_per_capita(p),
-        "market_growth": market_growth(p),
-        "market_scorecard": market_scorecard(p),
-        "global_trend": global_trend(star.fact_coffee),
-        "per_capita_growth": per_capita_growth(p),
-    }
-
-
-MART_TABLES = ("consumption_per_capita", "market_growth", "market_scorecard", "global_trend", "per_capita_growth")

@@ -84,7 +84,18 @@ def publish_star(wh: Warehouse, src: Sources) -> DataFrame:
 
 
 def stage_marts(wh: Warehouse, star: Star) -> dict[str, str]:
-    return {name: wh.stage(name, df) for name, df in marts.all_marts(star).items()}
+    """Write the five marts as unpublished versions; the later ones read the first two back."""
+    staged = {
+        "consumption_per_capita": wh.stage("consumption_per_capita", marts.consumption_per_capita(marts.panel(star))),
+        "market_growth": wh.stage("market_growth", marts.market_growth(marts.with_row_growth(star.fact_coffee))),
+    }
+    p = marts.panel_from_marts(*(wh.spark.read.parquet(path) for path in staged.values()))
+    later = {
+        "market_scorecard": marts.market_scorecard(p),
+        "global_trend": marts.global_trend(star.fact_coffee),
+        "per_capita_growth": marts.per_capita_growth(p),
+    }
+    return staged | {name: wh.stage(name, df) for name, df in later.items()}
 
 
 def publish_marts(wh: Warehouse) -> DataFrame:

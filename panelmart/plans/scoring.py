@@ -18,10 +18,6 @@ from panelmart.functions.numeric import format_percent, format_score, round_plac
 from panelmart.operators.panel import extents, global_rank, minmax, rank_within_groups, ranked, top_k, top_k_per_group
 from panelmart.session import stash
 
-# Scenario tables are broadcast to every candidate only up to this many rows;
-# larger tables are processed in slices of this size.
-SCENARIO_BROADCAST_ROWS = 10_000
-
 
 @dataclass(frozen=True)
 class Strategy:
@@ -147,14 +143,30 @@ def trend_series(trend: DataFrame, since: int = 1990) -> DataFrame:
 
 # -- scenario tables ----------------------------------------------------------
 
+def _with_scenarios(candidates: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """Each candidate once for every scenario whose population floor it meets.
+
+    Candidates are dealt over slices and every slice meets all scenarios, so the pairs are
+    spread over as many tasks as a shuffle has, however many there are of either.
+    """
+    slices = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = candidates.withColumn("_slice", F.pmod(F.xxhash64("iso3"), F.lit(slices)).cast("int"))
+    repeated = scenarios.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
+    return dealt.join(repeated, (dealt["_slice"] == repeated["_slice"]) & (F.col("population") >= F.col("min_population"))).drop("_slice")
+
+
 def _scenario_composites(base: DataFrame, scenarios: DataFrame) -> DataFrame:
-    """Every candidate under every scenario whose floor it meets, with per-scenario scores."""
+    """Every candidate under every scenario whose floor it meets, with per-scenario scores.
+
+    The extents, one row per scenario, join the scenario table and reach the candidates with
+    it, so candidates are never gathered by scenario.
+    """
     s = scenarios.select("scenario_id", "w_growth", "w_headroom", "w_size", "w_population", "min_population")
-    cands = _headroom_growth_inputs(base).join(F.broadcast(s), F.col("population") >= F.col("min_population"))
-    ext = cands.groupBy("scenario_id").agg(
+    cands = _headroom_growth_inputs(base)
+    ext = stash(_with_scenarios(cands, s).groupBy("scenario_id").agg(
         F.min("_p").alias("p_lo"), F.max("_p").alias("p_hi"), F.min("_g").alias("g_lo"), F.max("_g").alias("g_hi")
-    )
-    scored = cands.join(ext, "scenario_id")
+    ), "scenario_extents")
+    scored = _with_scenarios(cands, s.join(ext, "scenario_id"))
     headroom, pcgrowth = _scores(F.col("p_lo"), F.col("p_hi"), F.col("g_lo"), F.col("g_hi"))
     scored = scored.select("*", headroom, pcgrowth)
     return scored.select(
@@ -163,32 +175,16 @@ def _scenario_composites(base: DataFrame, scenarios: DataFrame) -> DataFrame:
     )
 
 
-def _scenario_slices(scenarios: DataFrame):
-    """The scenario table in slices small enough to broadcast (usually one slice)."""
-    n = scenarios.count()
-    if n <= SCENARIO_BROADCAST_ROWS:
-        return [scenarios]
-    slices = -(-n // SCENARIO_BROADCAST_ROWS)
-    bucket = F.pmod(F.xxhash64("scenario_id"), F.lit(slices))
-    return [scenarios.where(bucket == i) for i in range(slices)]
-
-
 def scenario_leaderboards(base: DataFrame, scenarios: DataFrame, k: int = 12) -> DataFrame:
     """The top ``k`` of every scenario: scenario, rank, code and unrounded composite."""
-    parts = []
-    for part in _scenario_slices(scenarios):
-        comp = _scenario_composites(base, part)
-        top = top_k_per_group(comp, "scenario_id", ranked(comp, "composite", "iso3"), k)
-        parts.append(top.select("scenario_id", "rank", "iso3", "composite"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    comp = _scenario_composites(base, scenarios)
+    top = top_k_per_group(comp, "scenario_id", ranked(comp, "composite", "iso3"), k)
+    return top.select("scenario_id", "rank", "iso3", "composite")
 
 
 def weight_sensitivity(base: DataFrame, scenarios: DataFrame, k: int = 3) -> DataFrame:
     """Entities in the top ``k`` of at least one scenario, how often, best rank, and whether in all."""
-    tops = scenario_leaderboards(base, scenarios, k)
+    tops = stash(scenario_leaderboards(base, scenarios, k), "scenario_tops")
     n_with_candidates = tops.select(F.count_distinct("scenario_id")).scalar()
     return tops.groupBy("iso3").agg(
         F.count(F.lit(1)).alias("n_top"), F.min("rank").cast("int").alias("best_rank")
@@ -197,15 +193,9 @@ def weight_sensitivity(base: DataFrame, scenarios: DataFrame, k: int = 3) -> Dat
 
 def scenario_ranks(base: DataFrame, scenarios: DataFrame) -> DataFrame:
     """Every candidate's position under every scenario, in the leaderboard's order, no limit."""
-    parts = []
-    for part in _scenario_slices(scenarios):
-        comp = _scenario_composites(base, part)
-        ranks = rank_within_groups(comp, "scenario_id", ranked(comp, "composite", "iso3"))
-        parts.append(ranks.select("scenario_id", "iso3", "rank", "composite"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    comp = _scenario_composites(base, scenarios)
+    ranks = rank_within_groups(comp, "scenario_id", ranked(comp, "composite", "iso3"))
+    return ranks.select("scenario_id", "iso3", "rank", "composite")
 
 
 def rank_changes(base: DataFrame, scenarios: DataFrame, baseline_id: int = 1) -> DataFrame:

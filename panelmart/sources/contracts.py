@@ -122,8 +122,19 @@ def canonicalize_headers(df: DataFrame, aliases: dict[str, str]) -> DataFrame:
 
 
 def ingest_long_source(df: DataFrame) -> DataFrame:
-    """The raw long observations bound to their contract, every row kept as delivered."""
-    return bind(df, LONG_SOURCE, "long source")
+    """The raw long observations bound to their contract, every row kept as delivered.
+
+    Headers may differ in case and have spaces for underscores (``Country_Name``, ``MARKET YEAR``).
+    """
+    return bind(canonicalize_headers(df, {canonical_header(f.name): f.name for f in LONG_SOURCE}), LONG_SOURCE, "long source")
+
+
+def ingest_population(df: DataFrame) -> DataFrame:
+    """The wide population table with lower-case, underscored headers; unnamed columns are left out."""
+    named = [c for c in df.columns if c.strip()]
+    out = df.select(*[F.col(f"`{c}`").alias(canonical_header(c).lower().replace(" ", "_")) for c in named])
+    require_columns(out, ["country_code"], "population")
+    return out
 
 
 def ingest_spine(df: DataFrame) -> DataFrame:
@@ -148,8 +159,8 @@ def ingest_scenarios(df: DataFrame) -> DataFrame:
     return bind(df, SCENARIOS, "scenarios")
 
 
-def period_columns(df: DataFrame, pattern: str = r"^y(\d{4})$") -> list[str]:
-    """Names of the wide table's period columns (``y`` and four digits by default)."""
+def period_columns(df: DataFrame, pattern: str = r"^y?(\d{4})$") -> list[str]:
+    """Names of the wide table's period columns (four digits, with or without a ``y``, by default)."""
     import re
 
     rx = re.compile(pattern)

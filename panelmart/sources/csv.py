@@ -71,11 +71,13 @@ def _split_header(line: str, sep: str) -> list[str]:
 
 
 def read_name_rules(spark: SparkSession, path: str) -> DataFrame:
-    """Curated name rules from ``source_name, iso3, action, note`` CSV, with file order as ``line_no``.
+    """Curated name rules from ``source_name, iso3, action, note`` CSV.
 
-    A rules file is small, so it is read by one task and its physical order numbers the lines.
+    Without a ``line_no`` column the physical order of the file numbers the lines, for which one task reads it.
     """
-    raw = read_csv(spark, path).coalesce(1).withColumn("line_no", F.monotonically_increasing_id() + 2)
+    raw = read_csv(spark, path)
+    if "line_no" not in raw.columns:
+        raw = raw.coalesce(1).withColumn("line_no", F.monotonically_increasing_id() + 2)
     if "usda_name" in raw.columns and "source_name" not in raw.columns:
         raw = raw.withColumnRenamed("usda_name", "source_name")
     return bind(raw, NAME_RULES, "name rules")

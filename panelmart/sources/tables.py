@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from panelmart.sources.contracts import (
     ingest_long_source,
     ingest_name_rules,
+    ingest_population,
     ingest_scenarios,
     ingest_spine,
 )
+from panelmart.sources.csv import read_csv, read_delimited, read_name_rules, read_with_preamble
 
 LONG_SOURCE = "supply_obs"
 SPINE = "area_codes"
@@ -53,3 +55,20 @@ def load_sources(spark: SparkSession, source_dir: str, with_scenarios: bool = Fa
         name_rules=ingest_name_rules(read_raw(spark, source_dir, NAME_RULES)),
         scenarios=ingest_scenarios(read_raw(spark, source_dir, SCENARIOS)) if with_scenarios else None,
     )
+
+
+def load_csv_sources(spark: SparkSession, folder: str) -> Sources:
+    """The raw inputs from ``<folder>/<name>.csv``, each a file or a folder of files, as such exports come.
+
+    Observations and name rules are separated by commas, the spine by semicolons (its
+    geometry may hold line breaks), and population files have four lines above their header.
+    """
+    path = lambda name: f"{folder.rstrip('/')}/{name}.csv"
+    spine_raw = read_delimited(spark, path(SPINE))
+    return Sources(
+        observations=ingest_long_source(read_csv(spark, path(LONG_SOURCE))),
+        spine=ingest_spine(spine_raw),
+        spine_raw=spine_raw,
+        population=ingest_population(read_with_preamble(spark, path(POPULATION))),
+        name_rules=read_name_rules(spark, path(NAME_RULES)),
+    )

@@ -193,3 +193,21 @@ def test_alias_overlap_flags_only_overlapping_names(spark):
     got = {r.source_name: r.overlaps for r in alias_spans(obs, mapping).collect()}
     assert got == {"a": True, "b": True, "c": False}
 
+
+
+def test_scenarios_rank_alike_however_candidates_are_dealt(spark):
+    base = spark.createDataFrame(
+        [(f"C{i:02}", f"Name {i}", "X", 10 * i, i * 7 % 11, float(i * 5 % 13), i / 30, 0.0, i / 30, (i * 3 % 17) / 10) for i in range(30)],
+        "iso3 string, country_name string, continent string, population long, market_size_kg int, kg_per_capita double,"
+        "size_score double, growth_score double, population_score double, per_capita_growth_5y double")
+    scenarios = spark.createDataFrame(
+        [(1, .4, .3, .2, .1, 50), (2, 1., 0., 0., 0., 0), (3, 0., 0., 0., 0., 100), (4, 1., 1., 1., 1., 10_000)],
+        "scenario_id long, w_growth double, w_headroom double, w_size double, w_population double, min_population long")
+    found = {}
+    for row in scoring.scenario_leaderboards(base, scenarios, 5).collect():
+        found.setdefault(row["scenario_id"], []).append((row["rank"], row["iso3"]))
+    assert set(found) == {1, 2, 3}  # no candidate reaches the floor of the fourth
+    for s in scenarios.where("scenario_id < 4").collect():
+        kept = base.where(f"population >= {s['min_population']}")
+        alone = scoring.composite_scores(scoring.candidate_scores(kept), scoring.Strategy.from_row(s))
+        assert sorted(found[s["scenario_id"]]) == [(r["rank"], r["iso3"]) for r in scoring.leaderboard(alone, 5).orderBy("rank").collect()]

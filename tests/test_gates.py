@@ -9,9 +9,10 @@ from panelmart.functions import format_percent, format_score
 from panelmart.operators import quality as q
 from panelmart.operators import resolve as rs
 from panelmart.operators.reshape import build_measure_fact
+from panelmart.plans import marts
 from panelmart.plans.incremental import upsert_facts
 from panelmart.plans.rebuild import full_rebuild, star_checks
-from panelmart.plans.star import Star, build_star, resolve
+from panelmart.plans.star import CORE_TABLES, Star, build_star, resolve
 from panelmart.sources.warehouse import Warehouse
 from panelmart.streaming import FactStream
 from tests import fixture_panel as fx
@@ -94,3 +95,12 @@ def test_labels(spark):
     df = spark.createDataFrame([(0.1234,), (-0.0001,), (None,)], "x double")
     rows = df.select(format_percent("x", 1), format_percent("x", 0), format_score("x")).collect()
     assert [tuple(r) for r in rows] == [("12.3%", "12%", "score 0.12"), ("-0.0%", "-0%", "score -0.00"), (None, None, None)]
+
+
+def test_published_marts_equal_those_of_the_panel(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    full_rebuild(wh, fx.sources(spark))
+    p = marts.panel(Star(*(wh.read(name) for name in CORE_TABLES)))
+    for mart in (marts.consumption_per_capita, marts.market_growth, marts.market_scorecard, marts.per_capita_growth):
+        want = mart(p)
+        assert sorted(map(str, wh.read(mart.__name__).select(want.columns).collect())) == sorted(map(str, want.collect()))

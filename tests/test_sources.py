@@ -5,7 +5,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from panelmart.sources.contracts import ContractError, ingest_long_source, ingest_spine
+from panelmart.operators.reshape import build_period_fact
+from panelmart.sources.contracts import ContractError, ingest_long_source, ingest_population, ingest_spine
 from panelmart.sources.csv import read_csv, read_delimited, read_name_rules, read_with_preamble
 from panelmart.sources.warehouse import Warehouse, replace_table
 
@@ -102,3 +103,22 @@ def test_layers_expose_published_tables_as_views(spark, scratch):
     assert define_layers(spark, wh) == ["core.dim_country"]
     assert spark.table("core.dim_country").first().iso3 == "AAA"
     assert spark.sql("SELECT count(*) AS n FROM core.dim_country WHERE iso2 = :c", args={"c": "AA"}).first().n == 1
+
+
+def test_long_source_headers_may_differ_in_case_and_spacing(spark):
+    raw = spark.createDataFrame([("Alpha", "2000", "Production", "1.5")], "`Country_Name` string, `MARKET YEAR` string, attribute_description string, Value string")
+    row = ingest_long_source(raw).first()
+    assert (row["country_name"], row["market_year"], float(row["value"]), row["load_batch"]) == ("Alpha", 2000, 1.5, None)
+
+
+def test_population_columns_may_be_plain_years(spark):
+    wide = spark.createDataFrame([("Alpha", "AAA", "10.9", None, "x")], "`Country Name` string, `Country Code` string, `1999` string, `2000` string, ` ` string")
+    codes = spark.createDataFrame([("AAA",)], "iso3 string")
+    assert [tuple(r) for r in build_period_fact(ingest_population(wide), codes).collect()] == [("AAA", 1999, 10)]
+    with pytest.raises(ContractError, match="country_code"):
+        ingest_population(wide.drop("Country Code"))
+
+
+def test_name_rules_keep_their_line_numbers(spark, scratch):
+    path = write(os.path.join(scratch, "rules.csv"), "line_no,source_name,iso3,action,note\n9,Alfa,AAA,map,\n4,Alfa,BBB,map,\n")
+    assert sorted(r["line_no"] for r in read_name_rules(spark, path).collect()) == [4, 9]
