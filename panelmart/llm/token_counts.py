@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from panelmart.llm.common import text_bytes
 from panelmart.llm.tokens import TokenCounter, slices
+from panelmart.session import stash
 
 CACHE_SCHEMA = "tokenizer string, digest string, n_tokens long"
 
@@ -56,5 +57,6 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, text: str = "text"
      .select(F.lit(version).alias("tokenizer"), "digest", "n_tokens").write.mode("append").parquet(cache))
     kept = [c for c in docs.columns if c not in (text, "n_bytes", "n_tokens")]
     sized = docs.select(*kept, F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"), digest.alias("_digest"))
-    counts = read_cache(spark, cache, version).withColumnRenamed("digest", "_digest")
+    # Stored, so that only scans stand below the join and Spark can split the rows of a frequent text over tasks.
+    counts = stash(read_cache(spark, cache, version).withColumnRenamed("digest", "_digest"), "token-counts")
     return sized.join(counts, "_digest").select(*kept, "n_bytes", "n_tokens")
