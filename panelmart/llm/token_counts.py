@@ -44,8 +44,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, text: str = "text"
     digest = F.sha2(text_bytes(text), 256)
     known = read_cache(spark, cache, version)
     texts = docs.select(digest.alias("digest"), F.coalesce(text, F.lit("")).alias("text"))
-    # first() is combined before the shuffle, so copies of one text travel once per task.
-    missing = texts.join(known.select("digest"), "digest", "left_anti").groupBy("digest").agg(F.first("text").alias("text"))
+    # Grouped before the join, so first() is combined before any shuffle and copies of one text travel once per task.
+    missing = texts.groupBy("digest").agg(F.first("text").alias("text")).join(known.select("digest"), "digest", "left_anti")
 
     def encode(batches):
         counter = TokenCounter(tokenizer)
