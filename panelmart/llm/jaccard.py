@@ -8,6 +8,7 @@ from math import ceil, exp, floor, sqrt
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,6 +62,75 @@ class Similarity:
         return 100 * shared >= self.percent * (a + b - shared)
 
 
+def measured_sets(docs: DataFrame, similarity: Similarity, buckets: int, most_rows: int = 2_000_000) -> DataFrame:
+    """(doc, n_shingles, node, candidate) per document: its set's size and hash, and whether it can have a link at all.
+
+    A set lacks at most ``100 - percent`` % of its shingles in any set it is linked with. One with more shingles
+    that no other document has is no candidate, which rules out most texts before any are compared,
+    whatever passages they share. Every second shingle is looked at for 80 %, every fourth for 90 %, so texts
+    with over 40 % of their own are found; the others stay, and no link is lost.
+
+    Documents are counted in runs of one task. A shingle that several of a run have goes to its bucket once,
+    so one in a third of all documents burdens no bucket. ``docs`` is read from files: its rows keep their order.
+    """
+    every = np.uint64(max(1, 40 // max(1, 100 - similarity.percent)))
+
+    def find(batches):
+        ids, nodes, sizes, parts, size, run = [], [], [], [], 0, TaskContext.get().partitionId() << 32
+
+        def flush():
+            values = np.concatenate(parts)
+            owner = np.repeat(np.arange(len(parts)), [len(p) for p in parts]).astype(np.uint16)
+            order, starts, _ = groups_of(values)
+            single = np.diff(np.append(starts, len(values))) == 1
+            values, owner = values[order[starts]] // every, owner[order[starts]]
+            bucket = (values % np.uint64(buckets)).astype(np.int32)
+            short = (values // np.uint64(buckets)).astype(np.uint32)  # two that are mixed up count as found twice
+            about = np.column_stack([ids, nodes, sizes]).astype(np.int64).tobytes()
+            return pa.RecordBatch.from_arrays([
+                pa.array(range(buckets), pa.int32()), pa.array([run] * buckets, pa.int64()),
+                pa.array([about if b == run % buckets else None for b in range(buckets)], pa.binary()),
+                *[pa.array(dealt(x, b, buckets), pa.binary()) for x, b in (
+                    (short[single], bucket[single]), (owner[single], bucket[single]), (short[~single], bucket[~single]))]],
+                ["bucket", "run", "about", "single", "owners", "several"])
+
+        for batch in batches:
+            for docs_here, texts in text_slices(batch.column("doc").to_pylist(), batch.column("text").to_pylist()):
+                for doc, shingles in zip(docs_here, shingle_sets(texts, similarity.n)):
+                    ids.append(doc)
+                    nodes.append(set_hash(shingles) if len(shingles) else 0)
+                    sizes.append(len(shingles))
+                    parts.append(shingles[shingles % every == 0])
+                    size += len(parts[-1])
+                    if size >= most_rows or len(parts) == 2 ** 16:
+                        yield flush()
+                        ids, nodes, sizes, parts, size, run = [], [], [], [], 0, run + 1
+        if parts:
+            yield flush()
+
+    def found_once(table: pa.Table) -> pa.Table:
+        single, owners, several = (table.column(c).to_pylist() for c in ("single", "owners", "several"))
+        values = np.frombuffer(b"".join(single), np.uint32)
+        others = np.frombuffer(b"".join(several), np.uint32)
+        order, starts, _ = groups_of(np.concatenate([values, others, others]))
+        once = np.zeros(len(order), bool)
+        once[order[starts[np.diff(np.append(starts, len(order))) == 1]]] = True
+        bounds = np.cumsum([0] + [len(o) // 2 for o in owners])
+        own = [np.frombuffer(o, np.uint16)[once[a:b]].tobytes() for o, a, b in zip(owners, bounds[:-1], bounds[1:])]
+        return pa.table({"run": table.column("run"), "about": table.column("about"), "own": pa.array(own, pa.binary())})
+
+    def decide(table: pa.Table) -> pa.Table:
+        about = np.frombuffer(next(a for a in table.column("about").to_pylist() if a is not None), np.int64).reshape(-1, 3)
+        own = np.bincount(np.frombuffer(b"".join(table.column("own").to_pylist()), np.uint16), minlength=len(about))
+        size = about[:, 2]
+        return pa.table({"doc": pa.array(about[:, 0]), "n_shingles": pa.array(size), "node": pa.array(about[:, 1], mask=size == 0),
+                         "candidate": pa.array((size > 0) & (100 * own <= (100 - similarity.percent) * size))})
+
+    runs = docs.mapInArrow(find, "bucket int, run long, about binary, single binary, owners binary, several binary")
+    return (runs.groupBy("bucket").applyInArrow(found_once, "run long, about binary, own binary")
+            .groupBy("run").applyInArrow(decide, "doc long, n_shingles long, node long, candidate boolean"))
+
+
 @lru_cache(maxsize=None)
 def size_class(size: int) -> tuple[int, int, int]:
     """The number of the class of set sizes that ``size`` is in, and its smallest and largest size."""
@@ -242,35 +312,26 @@ def similar_components(docs: DataFrame, similarity: Similarity = Similarity(), d
                        per_bucket: int = 32_000_000, per_task: int = 4096) -> DataFrame:
     """Per document doc_id, ``n_shingles``, and ``component_id``: the smallest id that links of similar sets lead to.
 
-    Documents with equal sets are one set from the start. Sets with a common signature are
-    candidates; whole groups of candidates meet in tasks of about ``per_task`` sets, where
-    :func:`trie_join` decides. A larger group is cut into blocks, and every two blocks meet.
-    No link is lost. A document without words, or with a null text, is linked with nothing.
+    Documents with equal sets are one set from the start, and :func:`measured_sets` rules out those that
+    nothing can be linked with. Sets with a common signature are candidates; whole groups of candidates
+    meet in tasks of about ``per_task`` sets, where :func:`trie_join` decides. A larger group is cut into
+    blocks, and every two blocks meet. No link is lost. A document without words, or with a null text, is
+    linked with nothing.
     """
     inner = identified(docs, doc_id, text)
-
-    def measure(batches):
-        for batch in batches:
-            counts, nodes = [], []
-            texts = batch.column("text").to_pylist()
-            for _, part in text_slices(texts, texts):
-                for shingles in shingle_sets(part, similarity.n):
-                    counts.append(len(shingles))
-                    nodes.append(set_hash(shingles) if len(shingles) else None)
-            yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(counts, pa.int64()), pa.array(nodes, pa.int64())],
-                                             ["doc", "n_shingles", "node"])
-
-    members = stash(inner.mapInArrow(measure, "doc long, n_shingles long, node long"), "members")
-    groups = components(candidate_links(inner, similarity, shards_for(total_bytes(inner), per_bucket)))
+    members = stash(measured_sets(inner, similarity, shards_for(total_bytes(inner), per_bucket)), "members")
+    # Stored, so that Spark knows its size: a short list reaches every task and no text is moved.
+    one_each = stash(members.where("candidate").groupBy("node").agg(F.min("doc").alias("doc")), "candidates")
+    texts = stash(inner.join(one_each, "doc"), "texts")
+    groups = components(candidate_links(texts, similarity, shards_for(total_bytes(texts), per_bucket)))
     blocks = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / per_task).cast("int").alias("_blocks"))
     groups = stash(groups.join(blocks, "component"), "groups")
     tasks = shards_for(groups.count(), per_task)
-    one_each = members.groupBy("node").agg(F.min("doc").alias("doc")).join(groups, "node")
     block = F.pmod(F.xxhash64("node"), F.col("_blocks"))
     # Two blocks in one task also meet themselves there.
     others = F.filter(F.sequence(F.lit(0), F.col("_blocks") - 1), lambda i: i != block)
     pairs = F.transform(others, lambda i: F.concat_ws("-", F.col("component"), F.least(i, block), F.greatest(i, block)))
-    chosen = one_each.select("doc", "node", F.when(F.col("_blocks") == 1, F.array(
+    chosen = groups.select("node", F.when(F.col("_blocks") == 1, F.array(
         F.pmod(F.xxhash64("component"), F.lit(tasks)).cast("string"))).otherwise(pairs).alias("tasks"))
 
     def gather(batches):
@@ -291,7 +352,7 @@ def similar_components(docs: DataFrame, similarity: Similarity = Similarity(), d
         other = np.flatnonzero(label != np.arange(len(nodes)))
         return pa.table({"a": pa.array(nodes[other], pa.int64()), "b": pa.array(nodes[label[other]], pa.int64())})
 
-    sets = inner.join(chosen, "doc").select("text", "node", "tasks").mapInArrow(gather, "tasks array<string>, node long, shingles binary")
+    sets = texts.join(chosen, "node").select("text", "node", "tasks").mapInArrow(gather, "tasks array<string>, node long, shingles binary")
     links = sets.select(F.explode("tasks").alias("task"), "node", "shingles").groupBy("task").applyInArrow(link, "a long, b long")
     labelled = members.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = labelled.where("component is not null").groupBy("component").agg(F.min("doc").alias("_first"))
