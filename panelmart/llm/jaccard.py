@@ -320,12 +320,14 @@ def similar_components(docs: DataFrame, similarity: Similarity = Similarity(), d
     """
     inner = identified(docs, doc_id, text)
     members = stash(measured_sets(inner, similarity, shards_for(total_bytes(inner), per_bucket)), "members")
-    # Stored, so that Spark knows its size: a short list reaches every task and no text is moved.
-    one_each = stash(members.where("candidate").groupBy("node").agg(F.min("doc").alias("doc")), "candidates")
-    texts = stash(inner.join(one_each, "doc"), "texts")
+    one_each = members.where("candidate").groupBy("node").agg(F.min("doc").alias("doc"))
+    # The list grows with the documents, so both sides are dealt by id, whatever the size.
+    texts = stash(inner.join(one_each.hint("merge"), "doc"), "texts")
     groups = components(candidate_links(texts, similarity, shards_for(total_bytes(texts), per_bucket)))
     blocks = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / per_task).cast("int").alias("_blocks"))
-    groups = stash(groups.join(blocks, "component"), "groups")
+    # Only large groups are listed, one row for thousands of sets, so that no group is gathered to learn its size.
+    large = stash(blocks.where("_blocks > 1"), "large-groups")
+    groups = stash(groups.join(large, "component", "left").fillna(1, ["_blocks"]), "groups")
     tasks = shards_for(groups.count(), per_task)
     block = F.pmod(F.xxhash64("node"), F.col("_blocks"))
     # Two blocks in one task also meet themselves there.
