@@ -114,6 +114,18 @@ def test_similar_groups_equal_brute_force(spark, n, percent, per_task):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == similar_by_brute_force(rows, n, percent)
 
 
+def test_only_sets_with_few_shingles_of_their_own_are_candidates(spark):
+    words = [f"w{i}" for i in range(200)]
+    near = " ".join(words[:198] + ["other", "end"])
+    own = " ".join(words[:60] + [f"own{i}" for i in range(140)])  # shares a long passage, but no more
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, near), (3, own), (4, None), (5, own + " x")], "doc_id long, text string")
+    for most_rows in (1, 2_000_000):  # every document counted by itself, and all of a task together
+        found = jaccard.measured_sets(identified(docs.where("doc_id < 5"), "doc_id", "text"), jaccard.Similarity(3, 80), 3, most_rows)
+        assert {r.doc: (r.n_shingles, r.candidate) for r in found.collect()} == {1: (198, True), 2: (198, True), 3: (198, False), 4: (0, False)}
+    found = jaccard.measured_sets(identified(docs, "doc_id", "text"), jaccard.Similarity(3, 80), 3)
+    assert {r.doc for r in found.where("candidate").collect()} == {1, 2, 3, 5}
+
+
 def test_linked_sets_share_a_signature():
     rng = np.random.default_rng(8)
     for percent in (80, 90):
