@@ -13,33 +13,91 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelmart.llm.common import shards_for, total_bytes
+from panelmart.llm.recurrence import mixed
 from panelmart.llm.tokens import slices
 from panelmart.session import stash
 
 LANES = 128
+#: Fewest bytes between two cuts that a sentence's own content gives, and most bytes without a cut.
+NEAR, FAR = 8, 128
+#: Bytes hashed at each place to choose the cuts, and pieces summed at a time.
+WINDOW, AT_ONCE = 8, 1 << 16
 
 
-def paragraphs(text: str) -> list[str]:
-    """The text's lines, long ones further cut at full stops."""
-    return text.replace(". ", ".\n").split("\n")
+def sentences(line: str) -> list[str]:
+    """A line cut at its full stops."""
+    return line.replace(". ", ".\n").split("\n")
+
+
+def _cuts(data: bytes, ends: np.ndarray) -> np.ndarray:
+    """Where pieces start and end in joined sentences that end at ``ends``.
+
+    A sentence is cut where the next few bytes have a smaller hash than at all places near by, so an
+    edit moves only the cuts beside it, whether or not the text has spaces. Stretches without such a
+    place, like one short word repeated, are cut at about equal lengths, always at the same place in the word.
+    """
+    bounds = np.concatenate([[0], ends])
+    if len(data) >= 2 * NEAR + WINDOW:
+        windows = np.empty(len(data) - WINDOW + 1, np.uint64)
+        for k in range(WINDOW):
+            windows[k::WINDOW] = np.frombuffer(data, "<u8", (len(data) - k) // WINDOW, k)
+        hashes = (mixed(windows) >> np.uint64(32)).astype(np.uint32)
+        own = hashes[NEAR:-NEAR]
+        lowest = np.ones(len(own), bool)
+        for k in range(1, NEAR + 1):
+            lowest &= own < hashes[NEAR - k:len(hashes) - NEAR - k]
+            lowest &= own < hashes[NEAR + k:len(hashes) - NEAR + k]
+        at = np.flatnonzero(lowest) + NEAR
+        of = np.searchsorted(ends, at, "right")
+        bounds = np.sort(np.concatenate([bounds, at[(at - bounds[of] >= NEAR) & (ends[of] - at >= NEAR + WINDOW)]]))
+        more = np.maximum(np.diff(bounds) - NEAR - WINDOW, 0) // FAR
+        nth = np.arange(more.sum()) - np.repeat(np.cumsum(more) - more, more) + 1
+        at = np.repeat(bounds[:-1], more) + nth * FAR
+        bounds = np.sort(np.concatenate([bounds, at + hashes[at[:, None] + np.arange(NEAR)].argmin(1)]))
+    return bounds[np.diff(bounds, prepend=-1) > 0]
+
+
+def _digests(data: bytes, bounds: np.ndarray, lines: np.ndarray) -> np.ndarray:
+    """A 128-bit hash of every piece and of how many equal ones its line has before it."""
+    cut = bounds.tolist()
+    found = np.frombuffer(bytearray().join(xxhash.xxh3_128_digest(data[a:b]) for a, b in zip(cut, cut[1:])), np.uint8).reshape(-1, 16)
+    keys = mixed(found.view(np.uint64)[:, 0] + lines.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    order = np.argsort(keys, kind="stable")
+    place = np.arange(len(order))
+    nth = place - np.maximum.accumulate(np.where(np.diff(keys[order], prepend=~keys[order[:1]]) != 0, place, 0))
+    for i, n in zip(order[nth > 0].tolist(), nth[nth > 0].tolist()):
+        found[i] = np.frombuffer(xxhash.xxh3_128_digest(data[cut[i]:cut[i + 1]], n), np.uint8)
+    return found
 
 
 def fingerprint(texts: Iterable[str | None]) -> np.ndarray:
     """One row of 128 unsigned 16-bit lanes per text.
 
-    A paragraph of n bytes adds plus or minus the root of n to every lane, with signs from its
-    128-bit hash; sums are modulo 2^16. So the order of paragraphs has no effect, adding or
-    taking away a paragraph adds or subtracts its vector, and the square of a difference
-    of two fingerprints estimates the bytes in which the texts differ. A null or empty text is all zeros.
+    Lines are cut into pieces of some ten to a hundred bytes, at full stops and at places that their own
+    content gives. A piece of n bytes adds plus or minus the root of n to every lane, with signs from its
+    128-bit hash; sums are modulo 2^16. So the order of lines has no effect, adding or
+    taking away a line adds or subtracts its vector, and the square of a difference
+    of two fingerprints estimates the bytes in which the texts differ; a line that a text
+    repeats counts more. A null or empty text is all zeros.
     """
-    parts = [[p.encode("utf-8") for p in paragraphs(t or "")] for t in texts]
-    if not parts:
-        return np.zeros((0, LANES), np.uint16)
-    digests = np.frombuffer(b"".join(xxhash.xxh3_128_digest(p) for ps in parts for p in ps), np.uint8).reshape(-1, 16)
-    size = np.sqrt([len(p) for ps in parts for p in ps]).round().astype(np.int16)
-    signs = np.unpackbits(digests, axis=1).view(np.int8) * np.int8(2) - np.int8(1)
-    starts = np.cumsum([0] + [len(ps) for ps in parts[:-1]])
-    return np.add.reduceat(signs * size[:, None], starts, axis=0, dtype=np.int16).view(np.uint16)
+    lines = [(i, line) for i, t in enumerate(texts) for line in (t or "").split("\n")]
+    sums = np.zeros((lines[-1][0] + 1 if lines else 0, LANES), np.int16)
+    parts = [[p.encode("utf-8") for p in sentences(line)] for _, line in lines]
+    data = b"".join(p for ps in parts for p in ps)
+    if not data:
+        return sums.view(np.uint16)
+    ends = np.cumsum([len(p) for ps in parts for p in ps])
+    bounds = _cuts(data, ends)
+    of = np.searchsorted(ends[np.cumsum([len(ps) for ps in parts]) - 1], bounds[:-1], "right")
+    digests = _digests(data, bounds, of)
+    owners = np.array([i for i, _ in lines])[of]
+    size = np.sqrt(np.diff(bounds)).round().astype(np.int16)
+    for i in range(0, len(owners), AT_ONCE):
+        some = slice(i, i + AT_ONCE)
+        signs = np.unpackbits(digests[some], axis=1).view(np.int8) * np.int8(2) - np.int8(1)
+        starts = np.flatnonzero(np.diff(owners[some], prepend=-1))
+        sums[owners[some][starts]] += np.add.reduceat(signs * size[some, None], starts, axis=0, dtype=np.int16)
+    return sums.view(np.uint16)
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:

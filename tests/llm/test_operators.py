@@ -148,6 +148,19 @@ def test_fingerprints_ignore_order_and_follow_edits(spark):
         assert rows[i].edited_sha256 == hashlib.sha256(after.encode()).hexdigest() and rows[i].n_chars == len(text)
 
 
+@pytest.mark.parametrize("kind", ["words", "no spaces", "one word", "one character", "one sentence"])
+def test_fingerprints_follow_edits_within_a_line(kind):
+    rng = random.Random(8)
+    text, other = ("".join(rng.choice("abcdefgh  ") for _ in range(6000)) for _ in range(2))
+    text = {"words": text, "no spaces": text.replace(" ", "é"), "one word": "again " * 1000, "one character": "x" * 6000,
+            "one sentence": "It is so. " * 600}[kind]
+    changes = [fingerprints.edited(text, other), text[:3000] + other[:50] + text[3000:], other[:50] + text, other]
+    own, *after = fingerprints.fingerprint([text, *changes])
+    likeness = fingerprints.likeness(np.stack([own] * 4), np.stack(after))
+    assert 0.4 < likeness[0] < 0.9 and likeness[1] > 0.8 and likeness[2] > 0.8 and likeness[3] < 0.4
+    assert (fingerprints.fingerprint([f"{other}\n{text}"])[0] == own + after[3]).all()
+
+
 def test_quality_is_learned_on_some_documents_and_holds_on_others(spark):
     rng = random.Random(6)
     texts = [" ".join("".join(rng.choice("abcdefg") for _ in range(4)) + rng.choice(["$$$", "%%%"]) * (i % 3 == 0) for _ in range(40)) for i in range(600)]
