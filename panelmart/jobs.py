@@ -227,9 +227,11 @@ def build_star_job(spark: SparkSession, source_dir: str, warehouse: str | None =
 
 
 def build_star_from_csv(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """The same from a folder of CSV exports instead of Parquet tables."""
+    """The same from a folder of CSV exports; every published fact row with its dimension columns and population."""
     checkpoint_dir(spark)
-    return rebuild.publish_star(warehouse_for(spark, folder, warehouse), load_csv_sources(spark, folder))
+    wh = warehouse_for(spark, folder, warehouse)
+    rebuild.publish_star(wh, load_csv_sources(spark, folder))
+    return marts.star_rows(Star(wh.read(DIMENSION), wh.read(MEASURE_FACT), wh.read(PERIOD_FACT)))
 
 
 def materialize_marts(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:

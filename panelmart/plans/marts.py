@@ -30,6 +30,15 @@ def panel(star: Star, growth_rows: int = GROWTH_ROWS) -> DataFrame:
     return with_row_growth(with_ratio, growth_rows)
 
 
+def star_rows(star: Star) -> DataFrame:
+    """Every fact row with all its dimension attributes and the population of its year."""
+    dim = star.dim_country.select("iso3", "country_name", "iso2", "continent", "region")
+    pop = star.fact_population.select("iso3", F.col("year").alias("market_year"), "population")
+    measures = [c for c in star.fact_coffee.columns if c not in ("iso3", "market_year")]
+    joined = star.fact_coffee.join(dim, "iso3", "left").join(pop, ["iso3", "market_year"], "left")
+    return joined.select("iso3", "market_year", *dim.columns[1:], *measures, "population")
+
+
 def with_row_growth(fact: DataFrame, growth_rows: int = GROWTH_ROWS) -> DataFrame:
     """Fact rows with the consumption ``growth_rows`` rows earlier and the growth since."""
     lagged = lag_rows(fact, "iso3", "market_year", "domestic_consumption_kg", growth_rows, "consumption_5y_ago")
