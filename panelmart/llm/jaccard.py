@@ -361,3 +361,20 @@ def similar_components(docs: DataFrame, similarity: Similarity = Similarity(), d
     ids = labelled.join(smallest, "component", "left").select("doc", "n_shingles", F.coalesce("_first", "doc").alias("component_id"))
     null = lambda c: F.when(F.col(c) != -2 ** 63, F.col(c))
     return ids.select(null("doc").alias("doc_id"), "n_shingles", null("component_id").alias("component_id"))
+
+
+def one_of_similar(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The documents, with one row alone, that with the smallest id, of each group of :func:`similar_components`.
+
+    A null id comes after all others. Where ids are null or come back, rows are numbered by id first, so every
+    row is a document of its own and one of equal rows stays. Documents without words all stay.
+    """
+    rows, key = docs, "doc_id"
+    if not docs.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1 or doc_id is null").isEmpty():
+        # Stored, so that a row keeps its number.
+        order = F.col(key).asc_nulls_last(), F.xxhash64(*docs.columns)
+        rows, key = stash(docs.orderBy(*order).withColumn("_row", F.monotonically_increasing_id()), "numbered"), "_row"
+    groups = similar_components(rows, similarity, doc_id=key)
+    # Stored, so that Spark knows its size: a short list reaches every task and no text is moved.
+    others = stash(groups.where("component_id < doc_id").select(F.col("doc_id").alias(key)), "similar")
+    return rows.join(others, key, "left_anti").select(docs.columns)

@@ -139,3 +139,12 @@ def test_components_of_a_long_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     found = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert found == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 130)}
+
+
+def test_one_row_of_similar_documents_stays_whatever_their_ids(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    rows = [(None, a), (4, a + " more"), (7, a), (7, a), (3, b), (3, b), (3, c), (None, c), (None, None), (9, ""), (9, "")]
+    similar = jaccard.Similarity(n=5, percent=80)
+    kept = lambda rows: sorted(map(tuple, jaccard.one_of_similar(spark.createDataFrame(rows, "doc_id long, text string"), similar).collect()), key=str)
+    assert kept(rows) == sorted([(4, a + " more"), (3, b), (3, c), (None, None), (9, ""), (9, "")], key=str)
+    assert kept([(2, a), (1, a), (5, b)]) == [(1, a), (5, b)]
