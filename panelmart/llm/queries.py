@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelmart.llm import fingerprints, fm_index, jaccard, mixing, neighbours, packing, quality, sharding, suffix_dedup, token_counts
+from panelmart.llm import (alignment, fingerprints, fm_index, jaccard, line_rules, mixing, neighbours, packing, quality, sharding,
+                           suffix_dedup, token_counts)
 from panelmart.llm.recurrence import identified, merged, with_spans
 from panelmart.llm.tokens import tokenizer_file
 from panelmart.session import checkpoint_dir
@@ -108,3 +109,18 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 def edit_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fingerprints of every document before and after an edit, and their likeness."""
     return fingerprints.compare_with_next(_table(spark, source_dir, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How a byte-level and a sentencepiece vocabulary cut every document, and how common the links between their tokens are."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    found = alignment.align_tokenizers(docs, tokenizer_file("byte_bpe_50k.json"), alignment.model_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+
+
+def cleaned_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the line rules measured in every document, and whether to keep it."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    return line_rules.clean_lines(docs).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")

@@ -187,6 +187,14 @@ class WordCachedTokenizer:
         return [b"".join(map(get, words)) for words in cut]
 
 
+def chunks_of(text: str) -> list[str]:
+    """The text cut before single spaces between two other characters."""
+    if _CUT in text or text.endswith(" ") or _SPACE_RUN.search(text):
+        return _SAFE_CUT.split(text)
+    first, rest = text[:1], text[1:]
+    return (first + rest.replace(" ", _CUT + " ")).split(_CUT)
+
+
 def slices(texts: list[str | None], most_chars: int = 2_000_000):
     """Runs of consecutive texts of about ``most_chars`` characters, each text whole."""
     start = chars = 0
