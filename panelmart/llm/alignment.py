@@ -23,6 +23,8 @@ from panelmart.session import stash
 
 #: Parts of the pairs, dealt by the second tokenizer's id, and how many vectors one node of the tree adds up.
 PARTS, FAN = 32, 64
+#: Characters aligned at once, which bounds what a task holds besides its known stretches.
+SLICE = 500_000
 
 
 def model_file(name: str, folder: str | None = None) -> bytes:
@@ -86,11 +88,14 @@ class Aligner:
 
     Both vocabularies start a token at a single space between two other characters, so what lies between such
     places is aligned by itself. Up to ``most`` stretches are kept; the number of each is its place in the arrays.
+    Their groups are written out only ``with_groups``.
     """
 
-    def __init__(self, spec: str, model: bytes, most: int = 300_000):
+    def __init__(self, spec: str, model: bytes, most: int = 200_000, with_groups: bool = True):
         import sentencepiece
 
+        self.with_groups = with_groups
+
         self.first = TokenCounter(spec).fast
         if self.first is None:
             raise ValueError("the first tokenizer must have a byte-level vocabulary")
@@ -129,7 +134,6 @@ class Aligner:
         ends = np.cumsum([len(t.encode("utf-8")) for t in texts])
         # A group ends where tokens of both end; a link joins tokens that share a byte.
         cuts = np.intersect1d(end_a, end_b, assume_unique=True)
-        until_a, until_b = np.searchsorted(end_a, cuts) + 1, np.searchsorted(end_b, cuts) + 1
         start_a = end_a - self.lengths[0][a]
         low, high = np.searchsorted(end_b, start_a, side="right"), np.searchsorted(end_b, end_a)
         each = high - low + 1
@@ -138,14 +142,22 @@ class Aligner:
         of = [np.searchsorted(ends, x) for x in (end_a, end_b, cuts)]
         counts = [np.bincount(o, minlength=len(texts)) for o in of]
         n_links = np.bincount(of[0], each, len(texts)).astype(np.int64)
+        joined = self._written(ids, np.searchsorted(end_a, cuts) + 1, np.searchsorted(end_b, cuts) + 1, counts[2]) if self.with_groups else []
+        self._keep(texts, joined, np.ones(len(texts), bool), np.column_stack([*counts, n_links]), links)
+
+    @staticmethod
+    def _written(ids, until_a: np.ndarray, until_b: np.ndarray, per_text: np.ndarray) -> list[str]:
+        """The groups of each text: ids of both tokenizers up to where each group ends."""
         shown_a, shown_b = list(map(str, ids[0])), list(map(str, ids[1]))
         groups, at_a, at_b = [], 0, 0
         for to_a, to_b in zip(until_a.tolist(), until_b.tolist()):
-            groups.append(f"{','.join(shown_a[at_a:to_a])}|{','.join(shown_b[at_b:to_b])}")
+            if to_a - at_a == to_b - at_b == 1:
+                groups.append(f"{shown_a[at_a]}|{shown_b[at_b]}")
+            else:
+                groups.append(f"{','.join(shown_a[at_a:to_a])}|{','.join(shown_b[at_b:to_b])}")
             at_a, at_b = to_a, to_b
-        stops = np.cumsum(counts[2]).tolist()
-        joined = [";".join(groups[i:j]) for i, j in zip([0, *stops[:-1]], stops)]
-        self._keep(texts, joined, np.ones(len(texts), bool), np.column_stack([*counts, n_links]), links)
+        stops = np.cumsum(per_text).tolist()
+        return [";".join(groups[i:j]) for i, j in zip([0, *stops[:-1]], stops)]
 
     def _keep(self, texts, groups, sound, sizes, links) -> None:
         self.known.update(zip(texts, range(len(self.known), len(self.known) + len(texts))))
@@ -200,7 +212,7 @@ def count_links(texts: DataFrame, spec: str, model: bytes) -> DataFrame:
     times 2^32 plus second id), ``counts``, and ``best``, the highest count of the key's second id, each as 64-bit integers.
     """
     def count(batches):
-        aligner, times = Aligner(spec, model), np.zeros(0, np.int64)
+        aligner, times = Aligner(spec, model, with_groups=False), np.zeros(0, np.int64)
         node = TaskContext.get().partitionId()
 
         def flush():
@@ -214,7 +226,7 @@ def count_links(texts: DataFrame, spec: str, model: bytes) -> DataFrame:
                  *[pa.array([_binary(x[part == p]) for p in found], pa.binary()) for x in (keys, counts)]], ["part", "node", "keys", "counts"])
 
         for batch in batches:
-            for part in slices(batch.column("text").to_pylist()):
+            for part in slices(batch.column("text").to_pylist(), SLICE):
                 numbers, sizes, sound = aligner.align(part)
                 times = np.append(times, np.zeros(len(aligner.known) - len(times), np.int64))
                 times += np.bincount(numbers[np.repeat(sound, sizes)], minlength=len(times))
@@ -340,11 +352,11 @@ def align_tokenizers(docs: DataFrame, spec: str, model: bytes, text: str = "text
 def _look_up(spec: str, model: bytes, text: str, counts, first: bool):
     """Aligns documents and adds up their links' counts; rounds after the first add to what the others found."""
     def add(batches):
-        aligner, known = Aligner(spec, model), LinkCounts.of(counts.value)
+        aligner, known = Aligner(spec, model, with_groups=first), LinkCounts.of(counts.value)
         found = np.zeros((0, 2), np.int64)
         for batch in batches:
             at = 0
-            for part in slices(batch.column(text).to_pylist()):
+            for part in slices(batch.column(text).to_pylist(), SLICE):
                 numbers, sizes, sound = aligner.align(part)
                 new = len(found)
                 if new < len(aligner.known):
