@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from panelmart.operators import profile, resolve as rs
 from panelmart.operators import quality as q
 from panelmart.operators import reshape
-from panelmart.plans import incremental, marts, rebuild, scoring
+from panelmart.plans import incremental, marts, rebuild, refresh, scoring, track_record
 from panelmart.plans.star import DIMENSION, MEASURE_FACT, PERIOD_FACT, Star, build_star, resolve
 from panelmart.session import checkpoint_dir, stash
 from panelmart.sources.tables import LONG_SOURCE, NAME_RULES, POPULATION, SPINE, Sources, load_csv_sources, load_sources, read_raw
@@ -303,6 +303,11 @@ def consumption_share(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.consumption_share(_star(spark, source_dir)[2].fact_coffee)
 
 
+def regional_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Consumption by region, continent and world."""
+    return marts.regional_rollup(_star(spark, source_dir)[2])
+
+
 def ranking_dropouts(spark: SparkSession, source_dir: str) -> DataFrame:
     _, _, star, p = _panel(spark, source_dir)
     card = marts.market_scorecard(p)
@@ -417,6 +422,12 @@ def backtest_ranking(spark: SparkSession, source_dir: str, as_of: int = 2015, ho
     return scoring.backtest_ranking(ranked, per_capita, as_of, horizon)
 
 
+def strategy_track_record(spark: SparkSession, source_dir: str, horizon: int = 5, k: int = 3) -> DataFrame:
+    """How each strategy's best picks of every past year grew over the following years."""
+    src, _, star, p = _panel(spark, source_dir, with_scenarios=True)
+    return track_record.strategy_track_record(stash(p, "panel"), _scenarios(src), horizon, k)
+
+
 # -- profiling ----------------------------------------------------------------------
 
 
@@ -509,13 +520,20 @@ def profile_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- incremental --------------------------------------------------------------------
 
 
-def upsert_facts(spark: SparkSession, source_dir: str, after_batch: int = 60, warehouse: str | None = None) -> DataFrame:
-    """Upsert the loads after ``after_batch`` into the fact built from the earlier loads, and store it."""
+def upsert_facts(spark: SparkSession, source_dir: str, up_to: int | None = None, warehouse: str | None = None) -> DataFrame:
+    """Add the loads after the last one applied (up to ``up_to``) to the stored fact; its rows read back."""
+    return incremental.apply_loads(warehouse_for(spark, source_dir, warehouse), _sources(spark, source_dir), up_to)
+
+
+def refresh_published(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Bring the published star and marts up to date with newer loads; what changed in each of the eight tables."""
+    return refresh.refresh_published(warehouse_for(spark, source_dir, warehouse), _sources(spark, source_dir))
+
+
+def revision_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How loads revised every published consumption figure."""
     src, mapping = _mapping(spark, source_dir)
-    obs = src.observations
-    current = stash(reshape.build_measure_fact(obs.where(F.col("load_batch") <= after_batch), mapping), "fact_coffee")
-    updated = incremental.upsert_facts(current, obs, mapping, after_batch)
-    return _replace(warehouse_for(spark, source_dir, warehouse), MEASURE_FACT, updated)
+    return incremental.revision_history(src.observations, mapping)
 
 
 def fact_changes_since(spark: SparkSession, source_dir: str, after_batch: int = 60) -> DataFrame:

@@ -84,17 +84,27 @@ def market_scorecard(p: DataFrame) -> DataFrame:
     Size and population scores are NULL for a NULL input; missing growth scores
     as 0 growth. Any score is NULL when all entities share one value.
     """
+    return scaled_scorecard(latest_markets(p))
+
+
+def latest_markets(p: DataFrame) -> DataFrame:
+    """Each entity's row of the latest market year, before any scaling."""
     latest = latest_per_entity(
         p.select("iso3", "market_year", "country_name", "continent", "domestic_consumption_kg",
                  "kg_per_capita", "population", "cagr_5y"),
         "iso3", "market_year",
     )
-    # Stored once: the extents below are scalar subqueries over these rows, and
-    # without the stored copy each would re-run the panel's window over the fact.
-    card = stash(latest.select(
+    return latest.select(
         "iso3", "country_name", "continent", F.col("market_year").alias("latest_year"),
         F.col("domestic_consumption_kg").alias("market_size_kg"), "kg_per_capita", "population", "cagr_5y",
-    ), "scorecard_rows")
+    )
+
+
+def scaled_scorecard(latest: DataFrame) -> DataFrame:
+    """The latest rows with their scores."""
+    # Stored once: the extents below are scalar subqueries over these rows, and
+    # without the stored copy each would re-run the panel's window over the fact.
+    card = stash(latest, "scorecard_rows")
     growth = F.coalesce(F.col("cagr_5y"), F.lit(0.0))
     size_lo, size_hi = extents(card, "market_size_kg")
     g_lo, g_hi = extents(card, growth)
@@ -129,6 +139,28 @@ def global_trend(fact: DataFrame) -> DataFrame:
     ).select(F.col("market_year").alias("year"), "world_consumption_kg", "world_production_kg")
 
 
+def regional_rollup(star: Star) -> DataFrame:
+    """Consumption and consumption per head by region, by continent and for the world, per market year.
+
+    Per head, only rows that have a figure count on either side. A missing continent or region is a group of its own:
+    the grouping id, not a NULL, tells a total from it. All levels come from one aggregation, combined before its shuffle.
+    """
+    places = star.dim_country.select("iso3", "continent", "region")
+    people = star.fact_population.select("iso3", F.col("year").alias("market_year"), "population")
+    rows = star.fact_coffee.join(places, "iso3", "left").join(people, ["iso3", "market_year"], "left").select(
+        "continent", "region", F.col("market_year").alias("year"), "domestic_consumption_kg",
+        F.when(safe_ratio("domestic_consumption_kg", "population").isNotNull(), F.struct("domestic_consumption_kg", "population")).alias("both"))
+    levels = {"region": ["continent", "region", "year"], "continent": ["continent", "year"], "world": ["year"]}
+    summed = rows.groupingSets([[F.col(c) for c in keys] for keys in levels.values()], "continent", "region", "year").agg(
+        F.grouping_id().alias("totals"), F.count(F.lit(1)).alias("n_codes"),
+        F.sum("domestic_consumption_kg").cast(TOTAL_TYPE).alias("consumption_kg"),
+        F.sum("both.domestic_consumption_kg").alias("eaten"), F.sum("both.population").alias("population"))
+    # One bit per column left out: none, region, then continent and region.
+    level = F.when(F.col("totals") == 0, "region").when(F.col("totals") == 2, "continent").otherwise("world")
+    return summed.select(level.alias("level"), "continent", "region", "year", "n_codes", "consumption_kg", "population",
+                         safe_ratio("eaten", "population").alias("kg_per_capita"))
+
+
 def import_dependence(fact: DataFrame) -> DataFrame:
     """Imports as a share of domestic consumption per fact row."""
     ratio = F.when(F.col("imports_kg").isNotNull(), safe_ratio("imports_kg", "domestic_consumption_kg"))

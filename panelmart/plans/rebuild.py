@@ -7,7 +7,7 @@ A rebuild never touches what readers see until everything is ready:
 3. run every constraint check on those written versions (cheap Parquet scans,
    instead of recomputing the star once per check) and stop on a violation;
 4. compute the marts from the written core tables and write them too;
-5. publish all tables with one catalog commit.
+5. publish all tables with one catalog commit, which also records the last load in them.
 
 A run that fails or stops anywhere leaves the previously published tables
 readable and unchanged, and a rerun produces the same tables as one clean run.
@@ -16,6 +16,7 @@ readable and unchanged, and a rerun produces the same tables as one clean run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from panelmart.operators import quality as q
 from panelmart.plans import marts
@@ -76,10 +77,20 @@ def stage_validated_star(wh: Warehouse, src: Sources) -> tuple[dict[str, str], S
     return staged, written
 
 
+def holding(names, last_load: int | None) -> dict[str, int]:
+    """The record, for a commit, that these tables hold all loads up to ``last_load``."""
+    return {} if last_load is None else {name: last_load for name in names}
+
+
+def last_load(src: Sources) -> int | None:
+    """The greatest load number among the observations."""
+    return src.observations.agg(F.max("load_batch")).first()[0]
+
+
 def publish_star(wh: Warehouse, src: Sources) -> DataFrame:
     """Build, validate and publish the three core tables; returns their published row counts."""
     staged, _ = stage_validated_star(wh, src)
-    wh.commit(staged)
+    wh.commit(staged, holding(staged, last_load(src)))
     return published_counts(wh, list(staged))
 
 
@@ -101,8 +112,9 @@ def stage_marts(wh: Warehouse, star: Star) -> dict[str, str]:
 def publish_marts(wh: Warehouse) -> DataFrame:
     """Recompute the five marts from the published star and replace them together."""
     star = Star(wh.read(DIMENSION), wh.read(MEASURE_FACT), wh.read(PERIOD_FACT))
+    held = wh.last_batch(MEASURE_FACT)
     staged = stage_marts(wh, star)
-    wh.commit(staged)
+    wh.commit(staged, holding(staged, held))
     return published_counts(wh, list(staged))
 
 
@@ -110,7 +122,7 @@ def full_rebuild(wh: Warehouse, src: Sources) -> DataFrame:
     """Resolve, build, validate, write the star and the marts, then publish all eight at once."""
     staged, written = stage_validated_star(wh, src)
     staged.update(stage_marts(wh, written))
-    wh.commit(staged)
+    wh.commit(staged, holding(staged, last_load(src)))
     return published_counts(wh, list(staged))
 
 

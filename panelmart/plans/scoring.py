@@ -144,7 +144,7 @@ def trend_series(trend: DataFrame, since: int = 1990) -> DataFrame:
 # -- scenario tables ----------------------------------------------------------
 
 def _with_scenarios(candidates: DataFrame, scenarios: DataFrame) -> DataFrame:
-    """Each candidate once for every scenario whose population floor it meets.
+    """Each candidate once for every scenario whose population floor it meets; columns that both have must be equal.
 
     Candidates are dealt over slices and every slice meets all scenarios, so the pairs are
     spread over as many tasks as a shuffle has, however many there are of either.
@@ -152,18 +152,19 @@ def _with_scenarios(candidates: DataFrame, scenarios: DataFrame) -> DataFrame:
     slices = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = candidates.withColumn("_slice", F.pmod(F.xxhash64("iso3"), F.lit(slices)).cast("int"))
     repeated = scenarios.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
-    return dealt.join(repeated, (dealt["_slice"] == repeated["_slice"]) & (F.col("population") >= F.col("min_population"))).drop("_slice")
+    shared = ["_slice", *[c for c in scenarios.columns if c in candidates.columns]]
+    return dealt.join(repeated, shared).where(F.col("population") >= F.col("min_population")).drop("_slice")
 
 
-def _scenario_composites(base: DataFrame, scenarios: DataFrame) -> DataFrame:
+def scenario_composites(base: DataFrame, scenarios: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
     """Every candidate under every scenario whose floor it meets, with per-scenario scores.
 
-    The extents, one row per scenario, join the scenario table and reach the candidates with
+    ``per`` names columns of ``base`` whose values are ranked apart. The extents, one row per ranking, join the scenario table and reach the candidates with
     it, so candidates are never gathered by scenario.
     """
     s = scenarios.select("scenario_id", "w_growth", "w_headroom", "w_size", "w_population", "min_population")
     cands = _headroom_growth_inputs(base)
-    ext = stash(_with_scenarios(cands, s).groupBy("scenario_id").agg(
+    ext = stash(_with_scenarios(cands, s).groupBy("scenario_id", *per).agg(
         F.min("_p").alias("p_lo"), F.max("_p").alias("p_hi"), F.min("_g").alias("g_lo"), F.max("_g").alias("g_hi")
     ), "scenario_extents")
     scored = _with_scenarios(cands, s.join(ext, "scenario_id"))
@@ -177,7 +178,7 @@ def _scenario_composites(base: DataFrame, scenarios: DataFrame) -> DataFrame:
 
 def scenario_leaderboards(base: DataFrame, scenarios: DataFrame, k: int = 12) -> DataFrame:
     """The top ``k`` of every scenario: scenario, rank, code and unrounded composite."""
-    comp = _scenario_composites(base, scenarios)
+    comp = scenario_composites(base, scenarios)
     top = top_k_per_group(comp, "scenario_id", ranked(comp, "composite", "iso3"), k)
     return top.select("scenario_id", "rank", "iso3", "composite")
 
@@ -193,7 +194,7 @@ def weight_sensitivity(base: DataFrame, scenarios: DataFrame, k: int = 3) -> Dat
 
 def scenario_ranks(base: DataFrame, scenarios: DataFrame) -> DataFrame:
     """Every candidate's position under every scenario, in the leaderboard's order, no limit."""
-    comp = _scenario_composites(base, scenarios)
+    comp = scenario_composites(base, scenarios)
     ranks = rank_within_groups(comp, "scenario_id", ranked(comp, "composite", "iso3"))
     return ranks.select("scenario_id", "iso3", "rank", "composite")
 
