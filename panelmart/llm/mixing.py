@@ -115,10 +115,10 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), budget:
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), budget: float = 1.5, most_repeats: float = 2.0,
                     doc_id: str = "doc_id", source: str = "source", text: str = "text", seed: int = 17) -> DataFrame:
-    """The mix itself: the rows of ``docs``, each as often as :func:`mix_sources` takes it."""
+    """The mix itself: the rows of ``docs``, each as often as :func:`mix_sources` takes it, whatever their other columns are called."""
     measures = _sized(docs, doc_id, source, text, seed)
     plan = _plan(stash(docs.select(*[c.alias(n) for n, c in measures.items()]), "sizes"), weights, budget, most_repeats)
-    columns = docs.columns
-    hashed = docs.withColumn("_hash", measures["_hash"])
-    return (hashed.join(plan, F.col(source).eqNullSafe(F.col("_from"))).withColumn("_copies", _repeats()).where("_copies > 0")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*columns))
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), measures["source"].alias("_source"),
+                        measures["_hash"].alias("_hash"))
+    return (whole.join(plan, F.col("_source").eqNullSafe(F.col("_from"))).withColumn("_copies", _repeats()).where("_copies > 0")
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("_row.*"))

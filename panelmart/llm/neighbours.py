@@ -94,16 +94,17 @@ def nearest(vectors: DataFrame, is_query, k: int = 10, factor: float = 1.0, vec_
     block of queries visits every shard; a shard returns ``k`` candidates per query, and the best of
     those are kept. Columns: query_id, rank (from 1), vec_id, score (the distance). Vectors that
     :func:`usable` refuses take no part; with fewer candidates than ``k`` all are returned; ties go to the
-    smaller id. Vectors of different lengths never meet.
+    smaller id, a null id last. Vectors of different lengths never meet. Ids may repeat: each row is a
+    candidate, and a query, by itself.
     """
     rows = stash(vectors.where(usable(vector)).select(
         F.col(vec_id).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("v"),
-        F.coalesce(is_query, F.lit(False)).alias("asks")), "vectors")
+        F.coalesce(is_query, F.lit(False)).alias("asks"), F.monotonically_increasing_id().alias("row")), "vectors")
     total, asking = rows.agg(F.count(F.lit(1)), F.count_if("asks")).first()
     shards, blocks = shards_for(total, per_shard), shards_for(asking, per_block)
-    deal = lambda n, seed: F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(n)).cast("int")
-    indexed = rows.select(F.size("v").alias("dims"), deal(shards, 1).alias("shard"), "id", "v")
-    queries = rows.where("asks").select(F.size("v").alias("dims"), deal(blocks, 2).alias("block"), "id", "v")
+    deal = lambda n, seed: F.pmod(F.xxhash64("row", F.lit(seed)), F.lit(n)).cast("int")
+    indexed = rows.select(F.size("v").alias("dims"), deal(shards, 1).alias("shard"), "id", "row", "v")
+    queries = rows.where("asks").select(F.size("v").alias("dims"), deal(blocks, 2).alias("block"), "id", "row", "v")
     # A pair of shard and block is one task's work, so both sides are repeated for the other's parts.
     left = indexed.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     right = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
@@ -112,16 +113,20 @@ def nearest(vectors: DataFrame, is_query, k: int = 10, factor: float = 1.0, vec_
         return table.column("v").combine_chunks().flatten().to_numpy().reshape(len(table), -1)
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        ids = distances = np.empty((0, k))
-        asked = block.column("id").to_numpy()
-        if len(shard) and len(block):
-            tree = VantagePointTree(shard.column("id").to_numpy(), matrix(shard))
-            ids, distances = tree.search(matrix(block), asked, k, factor)
-        keep = ids.ravel() >= 0 if not len(ids) else np.isfinite(distances.ravel())
-        return pa.table({"query_id": pa.array(np.repeat(asked, k)[keep] if len(ids) else [], pa.int64()),
-                         "vec_id": pa.array(ids.ravel()[keep], pa.int64()), "score": pa.array(distances.ravel()[keep], pa.float64())})
-
-    keys = ["dims", "shard", "block"]
-    found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(search, "query_id long, vec_id long, score double")
-    order = Window.partitionBy("query_id").orderBy("score", "vec_id")
+        if not len(shard) or not len(block):
+            return pa.table([pa.array([], t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.float64())], names=names)
+        # In the tree a vector is its place in the order of ids, which settles ties and also holds null and repeated ids.
+        shard = shard.sort_by("id")
+        rows, asking_rows = shard.column("row").to_numpy(), block.column("row").to_numpy()
+        order = np.argsort(rows)
+        at = np.minimum(np.searchsorted(rows[order], asking_rows), len(rows) - 1)
+        own = np.where(rows[order[at]] == asking_rows, order[at], -2)
+        places, distances = VantagePointTree(np.arange(len(rows)), matrix(shard)).search(matrix(block), own, k, factor)
+        asked, nth = np.nonzero(np.isfinite(distances))
+        return pa.table([block.column("row").take(asked), block.column("id").take(asked), shard.column("id").take(places[asked, nth]),
+                         pa.array(distances[asked, nth])], names=names)
+
+    names, keys = ["row", "query_id", "vec_id", "score"], ["dims", "shard", "block"]
+    found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(search, "row long, query_id long, vec_id long, score double")
+    order = Window.partitionBy("row").orderBy("score", F.col("vec_id").asc_nulls_last())
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

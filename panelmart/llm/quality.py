@@ -105,15 +105,16 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 4000, longest: int =
         text: str = "text", label: str = "quality") -> QualityModel:
     """Trains on at most ``max_rows`` labelled documents of at most ``longest`` bytes, chosen by a hash of their id.
 
-    Held-out documents and rows without a label are never used.
+    Held-out documents and rows without a label are never used. Where an id repeats, one of its texts is taken.
     """
     chosen = (labels.where(F.col(label).isNotNull() & F.col(doc_id).isNotNull() & ~held_out(doc_id))
               .groupBy(F.col(doc_id).alias("_id")).agg(F.max(label).alias("_label"))
               .orderBy(F.xxhash64("_id"), "_id").limit(max_rows))
     # At most max_rows ids are broadcast, so the texts of all others stay where they are.
     rows = (docs.select(F.col(doc_id).alias("_id"), text_bytes(text).alias("_text")).where(F.octet_length("_text") <= longest)
-            .join(F.broadcast(chosen), "_id").select("_id", "_text", "_label").toArrow().sort_by("_id"))
-    return train(rows.column("_text").to_pylist()[:2 * max_rows], rows.column("_label").to_numpy().astype(np.float64)[:2 * max_rows])
+            .join(F.broadcast(chosen), "_id").groupBy("_id").agg(F.min("_text").alias("_text"), F.first("_label").alias("_label"))
+            .toArrow().sort_by("_id"))
+    return train(rows.column("_text").to_pylist(), rows.column("_label").to_numpy().astype(np.float64))
 
 
 def score_documents(docs: DataFrame, model: QualityModel, text: str = "text", name: str = "score") -> DataFrame:

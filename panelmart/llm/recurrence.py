@@ -42,15 +42,16 @@ def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word, from running sums of a polynomial over all bytes."""
-    powers = np.full(len(data) + 1, _ODD)
-    powers[0] = 1
-    np.multiply.accumulate(powers, out=powers)
-    back = np.full(len(data) + 1, np.uint64(pow(int(_ODD), -1, 2 ** 64)))
-    back[0] = 1
-    np.multiply.accumulate(back, out=back)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[data] * powers[:-1], dtype=np.uint64)])
-    return mixed((sums[ends] - sums[starts]) * back[starts])
+    """A 64-bit hash of each word: the sum of a random-like number for each byte at its place in the word.
+
+    Sums of powers would do for short words only: modulo 2^64, some long words of two letters cancel out in them.
+    """
+    first = np.zeros(len(data), np.int64)
+    first[starts] = starts
+    place = (np.arange(len(data)) - np.maximum.accumulate(first)).view(np.uint64)
+    numbers = mixed(mixed(_BYTE_VALUES[data] + place * _ODD))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(numbers, dtype=np.uint64)])
+    return mixed(sums[ends] - sums[starts])
 
 
 @dataclass(frozen=True)

@@ -56,7 +56,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, text: str = "text"
     (missing.mapInArrow(encode, "digest string, n_tokens long")
      .select(F.lit(version).alias("tokenizer"), "digest", "n_tokens").write.mode("append").parquet(cache))
     kept = [c for c in docs.columns if c not in (text, "n_bytes", "n_tokens")]
-    sized = docs.select(*kept, F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"), digest.alias("_digest"))
+    sized = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("_row"), F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"), digest.alias("_digest"))
     # Stored, so that only scans stand below the join and Spark can split the rows of a frequent text over tasks.
     counts = stash(read_cache(spark, cache, version).withColumnRenamed("digest", "_digest"), "token-counts")
-    return sized.join(counts, "_digest").select(*kept, "n_bytes", "n_tokens")
+    return sized.join(counts, "_digest").select("_row.*", "n_bytes", "n_tokens")

@@ -48,6 +48,14 @@ def test_repeats_equal_brute_force(spark, find, length, words):
     assert {i: got[i] for i, *_ in rows} == covered(rows, length, words)
 
 
+def test_long_words_of_two_letters_stay_apart(spark):
+    # The two words swap letters by the parity of ones in the place: sums of powers modulo 2^64 can't tell them apart.
+    one, other = ("".join(letters[bin(i).count("1") % 2] for i in range(2048)) for letters in ("ab", "ba"))
+    docs = spark.createDataFrame([(1, f"a b {one} c d", "", 0), (2, f"a b {other} c d", "", 0)], ROWS)
+    assert fm_index.repeated_words(docs, 3).count() == 0
+    assert {r.component_id for r in jaccard.similar_components(docs, jaccard.Similarity(n=5, percent=80)).collect()} == {1, 2}
+
+
 def test_no_repeats_in_an_empty_table(spark):
     docs = spark.createDataFrame([], ROWS)
     assert suffix_dedup.repeated_bytes(docs).count() == fm_index.repeated_words(docs).count() == 0

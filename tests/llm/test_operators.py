@@ -137,6 +137,22 @@ def test_nearest_equal_brute_force_with_copies_and_unusable_vectors(spark):
     assert not got
 
 
+def test_neighbours_keep_rows_apart_that_share_an_id_or_have_none(spark):
+    far = 2 ** 60
+    rows = [(5, [0.0, 1.0]), (5, [0.0, 2.0]), (None, [0.0, 1.0]), (far + 1, [0.0, 4.0]), (far + 3, [9.0, 1.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = sorted((r.query_id, r.score, r.rank, r.vec_id or -1) for r in neighbours.nearest(df, F.col("vec_id") == 5, k=3, per_shard=2).collect())
+    assert got == sorted([(5, 0.0, 1, -1), (5, 1.0, 2, 5), (5, 3.0, 3, far + 1), (5, 1.0, 1, 5), (5, 1.0, 2, -1), (5, 2.0, 3, far + 1)])
+
+
+def test_added_columns_may_have_names_that_documents_use(spark, scratch):
+    docs = docs_of(spark).selectExpr("*", *[f"'own' as {c}" for c in ("target", "source_size", "_hash", "_times", "_copies", "digest", "_digest", "_size")])
+    mixed = mixing.mixed_documents(docs)
+    assert mixed.columns == docs.columns and {r.target for r in mixed.collect()} == {"own"}
+    counted = token_counts.count_tokens(docs, tokenizer_file("byte_bpe_50k.json"), f"{scratch}/cache")
+    assert {r._digest for r in counted.collect()} == {"own"}
+
+
 def test_fingerprints_ignore_order_and_follow_edits(spark):
     a, b, c = fingerprints.fingerprint(["one\ntwo\nthree", "three\none\ntwo", "one\ntwo"])
     assert (a == b).all() and (a - c == fingerprints.fingerprint(["three"])[0]).all()
