@@ -38,36 +38,38 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     return read_csv(spark, path, sep=sep, multiline=True)
 
 
-def read_with_preamble(spark: SparkSession, path: str, skip: int = 4, sep: str = ",") -> DataFrame:
-    """A delimited file with ``skip`` metadata lines, blank lines included, above its header.
-
-    Spark's CSV reader ignores a skip count and drops blank lines, so the file is
-    read as text with its line positions kept: the header line is found by
-    position and every later line is parsed with ``from_csv`` against it. A
-    byte-order mark in front of the first line is removed. Each file is held by
-    one task, and cells must not contain line breaks.
+def read_with_preamble(spark: SparkSession, path: str, skip: int = 4, sep: str = ",", multiline: bool = False) -> DataFrame:
+    """A delimited file (or a folder of such files) with ``skip`` metadata lines, blank ones included, above its header.
+
+    Spark's CSV reader has no skip count, so the lines above the header are told by their content: they have fewer
+    cells than it. Files are scanned in splits of any size, or with ``multiline``, which allows line breaks in quoted
+    cells, each in one task that holds a row at a time. A row of the table that lacks cells raises an error.
     """
-    text = spark.read.text(path, wholetext=True).select(
-        F.regexp_replace(F.col("value"), "^\ufeff", "").alias("value")
-    )
-    lines = text.select(F.posexplode(F.split(F.col("value"), r"\r?\n")).alias("pos", "line"))
-    header_line = lines.where(F.col("pos") == skip).select("line").first()
-    if header_line is None:
+    # The start of any one file; what is read of the others is decided by their rows.
+    start = spark.read.text(path).where("_metadata.file_block_start = 0").select("value").take(skip + 1)
+    if len(start) <= skip:
         raise ValueError(f"{path}: fewer than {skip + 1} lines")
-    header = _split_header(header_line["line"], sep)
-    ddl = ", ".join(f"`c{i}` string" for i in range(len(header)))
-    body = lines.where((F.col("pos") > skip) & (F.length("line") > 0))
-    parsed = body.select(
-        F.from_csv(F.col("line"), ddl, {"sep": sep, "quote": '"', "escape": '"', "nullValue": ""}).alias("r")
-    )
-    return parsed.select(*[F.col(f"r.c{i}").alias(h) for i, h in enumerate(header)])
+    *above, header = [_split_header(r["value"].removeprefix("\ufeff"), sep) for r in start]
+    widest = max((len(cells) for cells in above), default=0)
+    if widest >= len(header):
+        raise ValueError(f"{path}: line {skip + 1} is no header, it has no more cells than a line above it")
+    names = [f"c{i}" for i in range(len(header))]
+    raw = (spark.read.schema(", ".join(f"{c} string" for c in [*names, "_short"]))
+           .options(sep=sep, quote='"', escape='"', nullValue="", multiLine=multiline, columnPruning=False, columnNameOfCorruptRecord="_short")
+           .csv(path))
+    is_header = F.concat_ws("\n", *names[1:]) == F.lit("\n".join(h for h in header[1:] if h))
+    further = F.coalesce(*names[widest:]).isNotNull()
+    in_table = (F.when(F.col("_short").isNull(), ~is_header)
+                .when(further, F.raise_error(F.concat(F.lit(f"{path}: a row lacks cells: "), F.col("_short"))).cast("boolean"))
+                .otherwise(False))
+    return raw.where(in_table).select(*[F.col(c).alias(h) for c, h in zip(names, header)])
 
 
 def _split_header(line: str, sep: str) -> list[str]:
     import csv
     import io
 
-    return next(csv.reader(io.StringIO(line), delimiter=sep, quotechar='"', doublequote=True))
+    return next(csv.reader(io.StringIO(line), delimiter=sep, quotechar='"', doublequote=True), [])
 
 
 def read_name_rules(spark: SparkSession, path: str) -> DataFrame:
@@ -75,7 +77,7 @@ def read_name_rules(spark: SparkSession, path: str) -> DataFrame:
 
     Without a ``line_no`` column the physical order of the file numbers the lines, for which one task reads it.
     """
-    raw = read_csv(spark, path)
+    raw = read_csv(spark, path, multiline=True)
     if "line_no" not in raw.columns:
         raw = raw.coalesce(1).withColumn("line_no", F.monotonically_increasing_id() + 2)
     if "usda_name" in raw.columns and "source_name" not in raw.columns:

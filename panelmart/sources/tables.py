@@ -60,15 +60,17 @@ def load_sources(spark: SparkSession, source_dir: str, with_scenarios: bool = Fa
 def load_csv_sources(spark: SparkSession, folder: str) -> Sources:
     """The raw inputs from ``<folder>/<name>.csv``, each a file or a folder of files, as such exports come.
 
-    Observations and name rules are separated by commas, the spine by semicolons (its
-    geometry may hold line breaks), and population files have four lines above their header.
+    Observations and name rules are separated by commas, the spine by semicolons, and population files
+    have four lines above their header. Spine and rules without line numbers take their order from the
+    file. Quoted cells may hold line breaks everywhere, for which one task reads a file, row by row: large
+    exports should come as many files.
     """
     path = lambda name: f"{folder.rstrip('/')}/{name}.csv"
     spine_raw = read_delimited(spark, path(SPINE))
     return Sources(
-        observations=ingest_long_source(read_csv(spark, path(LONG_SOURCE))),
+        observations=ingest_long_source(read_csv(spark, path(LONG_SOURCE), multiline=True)),
         spine=ingest_spine(spine_raw),
         spine_raw=spine_raw,
-        population=ingest_population(read_with_preamble(spark, path(POPULATION))),
+        population=ingest_population(read_with_preamble(spark, path(POPULATION), multiline=True)),
         name_rules=read_name_rules(spark, path(NAME_RULES)),
     )

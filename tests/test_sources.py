@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from panelmart import jobs
 from panelmart.operators.reshape import build_period_fact
 from panelmart.sources.contracts import ContractError, ingest_long_source, ingest_population, ingest_spine
 from panelmart.sources.csv import read_csv, read_delimited, read_name_rules, read_with_preamble
@@ -65,6 +66,48 @@ def test_preamble_with_blank_lines_and_byte_order_mark(spark, scratch):
     assert rows == {"AAA": ("12.9", None), "WLD": ("100", "101")}
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+def test_preamble_is_told_by_content_in_every_file_and_split(spark, scratch, multiline):
+    folder = os.path.join(scratch, "pop")
+    os.mkdir(folder)
+    head = '"Data Source","Made up, part {0}"\n\n"Last Updated","never"\n\n"Country Name","Country Code","Indicator","2020"\n'
+    name = "Al\npha" if multiline else "Alpha"
+    for part in range(3):
+        lines = "".join(f'"{name}","{part}-{i}","People",{i}\n' for i in range(400))
+        write(os.path.join(folder, f"{part}.csv"), head.format(part) + lines)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    try:
+        df = read_with_preamble(spark, folder, multiline=multiline)
+        assert multiline or df.rdd.getNumPartitions() > 3
+        rows = df.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert sorted((r["Country Name"], r["Country Code"], r["2020"]) for r in rows) == sorted(
+        (name, f"{part}-{i}", str(i)) for part in range(3) for i in range(400))
+
+
+def test_a_row_without_all_cells_is_an_error_below_a_preamble(spark, scratch):
+    path = write(os.path.join(scratch, "pop.csv"), '"Source","x"\n"Name","Code","Indicator","2020"\n"Alpha","AAA","People"\n')
+    with pytest.raises(Exception, match="lacks cells"):
+        read_with_preamble(spark, path, skip=1).collect()
+    with pytest.raises(ValueError, match="no header"):
+        read_with_preamble(spark, write(os.path.join(scratch, "other.csv"), "a,b,c\na,b\n1,2\n"), skip=1)
+
+
+def test_star_from_csv_keeps_line_breaks_in_every_text(spark, scratch):
+    files = {
+        "supply_obs": 'Country_Name,Market_Year,Attribute_Description,Value,Unit_Description\n"North\nLand",2020,Domestic Consumption,2,"bags\n(60)"\n',
+        "area_codes": 'ISO3 CODE;LABEL EN;REGION;geo_shape\nNLD;"North\nLand";"far\naway";"x\ny"\nNLD;"Later\nname";;\n',
+        "name_overrides": 'source_name,iso3,action,note\n"Old\nLand",NLD,map,"a ""note""\nof two lines"\n',
+        "population_wide": '"Source","x"\n\n"Updated","y"\n\n"Country Name","Country Code","Indicator Name","2020"\n"North\nLand",NLD,"Head\ncount",3000\n',
+    }
+    for name, text in files.items():
+        write(os.path.join(scratch, f"{name}.csv"), text)
+    rows = [r.asDict() for r in jobs.build_star_from_csv(spark, scratch).collect()]
+    assert [(r["country_name"], r["region"], r["population"], int(r["domestic_consumption_kg"])) for r in rows] == [("North\nLand", "far\naway", 3000, 120_000)]
+
+
 def test_replace_is_atomic_and_repeatable(spark, scratch):
     wh = Warehouse(spark, os.path.join(scratch, "wh"))
     first = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
