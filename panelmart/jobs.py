@@ -23,6 +23,7 @@ from panelmart.operators import quality as q
 from panelmart.operators import reshape
 from panelmart.plans import incremental, marts, rebuild, refresh, scoring, track_record
 from panelmart.plans.star import DIMENSION, MEASURE_FACT, PERIOD_FACT, Star, build_star, resolve
+from panelmart.schemas import define_layers, describe_layers
 from panelmart.session import checkpoint_dir, stash
 from panelmart.sources.tables import LONG_SOURCE, NAME_RULES, POPULATION, SPINE, Sources, load_csv_sources, load_sources, read_raw
 from panelmart.sources.warehouse import Warehouse, default_root, replace_table as _replace
@@ -246,6 +247,14 @@ def full_rebuild(spark: SparkSession, source_dir: str, warehouse: str | None = N
     return rebuild.full_rebuild(warehouse_for(spark, source_dir, warehouse), _sources(spark, source_dir))
 
 
+def publish_layers(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Rebuild everything, show the tables as the layers ``core`` and ``marts``, and describe every column as readers find it."""
+    wh = warehouse_for(spark, source_dir, warehouse)
+    rebuild.full_rebuild(wh, _sources(spark, source_dir))
+    define_layers(spark, wh)
+    return describe_layers(spark)
+
+
 def replace_table(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Replace the stored measure fact with a fresh build; the rows read back."""
     src, mapping = _mapping(spark, source_dir)
@@ -308,6 +317,10 @@ def regional_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.regional_rollup(_star(spark, source_dir)[2])
 
 
+def growth_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.growth_drivers(_panel(spark, source_dir)[3])
+
+
 def ranking_dropouts(spark: SparkSession, source_dir: str) -> DataFrame:
     _, _, star, p = _panel(spark, source_dir)
     card = marts.market_scorecard(p)
@@ -469,6 +482,14 @@ def stale_loads(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile.stale_loads(_sources(spark, source_dir).observations)
 
 
+def account_for_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What became of every source row, per load and attribute; raises when the fact has another total than the rows it counts."""
+    src, res = _resolved(spark, source_dir)
+    accounts = stash(profile.account_for_rows(src.observations, res), "accounts")
+    profile.assert_accounted(accounts, reshape.build_measure_fact(src.observations, rs.resolved_mapping(res)))
+    return accounts
+
+
 def approx_source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile.approx_source_profile(_sources(spark, source_dir).observations)
 

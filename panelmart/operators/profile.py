@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelmart.operators.reshape import KEPT_ATTRIBUTES
+from panelmart.operators.quality import ConstraintError
+from panelmart.operators.reshape import BAG_UNIT_KG, KEPT_ATTRIBUTES
 
 
 def profile_shape(tables: dict[str, DataFrame]) -> DataFrame:
@@ -155,3 +156,35 @@ def unit_audit(obs: DataFrame, attributes=KEPT_ATTRIBUTES) -> DataFrame:
     return kept.groupBy("unit_description", "attribute_description").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("country_name").alias("n_names")
     )
+
+
+#: What becomes of a source row, in the order in which it is decided.
+FATES = ("excluded", "unresolved", "other attribute", "no year", "blank", "counted")
+
+
+def account_for_rows(observations: DataFrame, resolution: DataFrame, attributes=KEPT_ATTRIBUTES, factor: int = BAG_UNIT_KG) -> DataFrame:
+    """Per load, attribute and fate (see ``FATES``): rows and their value in kilograms.
+
+    Rows are counted per name before the names' tiers are joined, so a name with most rows burdens no task.
+    """
+    counted = observations.groupBy(
+        "load_batch", "attribute_description", F.col("country_name").alias("source_name"),
+        F.col("market_year").isNull().alias("no_year"), F.col("value").isNull().alias("blank"),
+    ).agg(F.count(F.lit(1)).alias("n_rows"), F.sum("value").alias("value"))
+    tiers = resolution.select(F.col("source_name").alias("_name"), "tier")
+    joined = counted.join(tiers, F.col("source_name").eqNullSafe(F.col("_name")))
+    fate = (F.when(F.col("tier").isin("excluded", "unresolved"), F.col("tier"))
+            .when(~F.coalesce(F.col("attribute_description").isin(*attributes), F.lit(False)), "other attribute")
+            .when(F.col("no_year"), "no year").when(F.col("blank"), "blank").otherwise("counted"))
+    return joined.groupBy("load_batch", "attribute_description", fate.alias("fate")).agg(
+        F.sum("n_rows").alias("n_rows"), (F.sum("value") * F.lit(factor)).cast("decimal(38,4)").alias("value_kg"))
+
+
+def assert_accounted(accounts: DataFrame, fact: DataFrame, attributes=KEPT_ATTRIBUTES) -> None:
+    """Raise, naming each measure, when the counted values do not add up to the fact's."""
+    rows = accounts.where(F.col("fate") == "counted").groupBy("attribute_description").agg(F.sum("value_kg").alias("kg")).collect()
+    source = {r["attribute_description"]: r["kg"] for r in rows}
+    totals = fact.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in attributes.values()]).first()
+    wrong = [f"{a}: {source.get(a) or 0} kg in the source, {totals[c]} kg in the fact" for a, c in attributes.items() if (source.get(a) or 0) != totals[c]]
+    if wrong:
+        raise ConstraintError("source rows and fact do not add up: " + "; ".join(wrong))

@@ -8,7 +8,7 @@ times store it first; a rebuild reads it from the first two marts it published.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelmart.functions.numeric import cagr, pct_change, safe_ratio
@@ -161,6 +161,28 @@ def regional_rollup(star: Star) -> DataFrame:
                          safe_ratio("eaten", "population").alias("kg_per_capita"))
 
 
+def growth_drivers(p: DataFrame, years: int = GROWTH_ROWS) -> DataFrame:
+    """Each market's change in consumption over exactly ``years`` years, split into more people and more per head.
+
+    Each effect takes the mean of the other factor at both ends, so the two add up to the change. Its share is of all
+    changes of the year, whose sums are at most one row for each of 65,536 smallints and reach every task.
+    """
+    then = F.first(F.struct("domestic_consumption_kg", "population", "kg_per_capita")).over(
+        Window.partitionBy("iso3").orderBy(F.col("market_year").cast("int")).rangeBetween(-years, -years))
+    rows = p.where(F.col("kg_per_capita").isNotNull()).withColumn("_then", then).where(F.col("_then").isNotNull())
+    people, head = F.col("population").cast("double"), F.col("kg_per_capita")
+    people_then, head_then = F.col("_then.population").cast("double"), F.col("_then.kg_per_capita")
+    split = rows.select(
+        "iso3", F.col("market_year").alias("year"),
+        (F.col("domestic_consumption_kg") - F.col("_then.domestic_consumption_kg")).cast("decimal(24,4)").alias("change_kg"),
+        ((people - people_then) * (head + head_then) / 2).alias("population_effect_kg"),
+        ((head - head_then) * (people + people_then) / 2).alias("per_head_effect_kg"))
+    world = split.groupBy("year").agg(F.sum("change_kg").alias("_world"))
+    share = F.when(F.col("_world") != 0, F.col("change_kg").cast("double") / F.col("_world").cast("double"))
+    return split.join(F.broadcast(world), "year").select(
+        "iso3", "year", "change_kg", "population_effect_kg", "per_head_effect_kg", share.alias("share_of_change"))
+
+
 def import_dependence(fact: DataFrame) -> DataFrame:
     """Imports as a share of domestic consumption per fact row."""
     ratio = F.when(F.col("imports_kg").isNotNull(), safe_ratio("imports_kg", "domestic_consumption_kg"))
