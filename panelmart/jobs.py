@@ -518,8 +518,7 @@ def profile_sources(spark: SparkSession, source_dir: str) -> DataFrame:
             F.lit("panel").alias("section"), F.lit("long source").alias("item"),
             F.format_string("%d rows, %d names, %d codes, years %s-%s", "n_rows", "n_names", "n_codes",
                             _text("min_year"), _text("max_year")).alias("value")),
-        profile.audit_join_key(src.observations, src.spine_raw).agg(
-            F.count_if("correct").alias("ok"), F.count(F.lit(1)).alias("n")).select(
+        profile.join_key_quality(src.observations, src.spine_raw).select(
             F.lit("code key").alias("section"), F.lit("source code to spine iso2").alias("item"),
             F.format_string("%d of %d pairs correct", "ok", "n").alias("value")),
         rs.match_coverage(src.observations, src.spine).agg(

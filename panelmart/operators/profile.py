@@ -64,6 +64,22 @@ def audit_join_key(obs: DataFrame, spine_raw: DataFrame, code: str = "country_co
     return joined.select("country_code", "country_name", "spine_line_no", "spine_iso3", "spine_label", correct.alias("correct"))
 
 
+def join_key_quality(obs: DataFrame, spine_raw: DataFrame, code: str = "country_code", name: str = "country_name",
+                     spine_code: str = "iso2_code", spine_label: str = "label_en") -> DataFrame:
+    """One row: how many rows :func:`audit_join_key` has (``n``), and how many of them are correct (``ok``).
+
+    Rows are counted per code and multiplied, so names and lines that share a missing code are never paired.
+    """
+    pairs = obs.select(F.col(code).alias("code"), F.lower(F.col(name)).alias("label"), F.col(name)).distinct()
+    lines = spine_raw.select(F.col(spine_code).alias("_code"), F.lower(F.col(spine_label)).alias("_label"))
+    per_code = pairs.groupBy("code").agg(F.count(F.lit(1)).alias("names"))
+    matching = lines.groupBy("_code").agg(F.count(F.lit(1)).alias("lines"))
+    n = per_code.join(matching, F.col("code").eqNullSafe(F.col("_code")), "left").agg(
+        F.coalesce(F.sum(F.col("names") * F.coalesce("lines", F.lit(1))), F.lit(0)).alias("n"))
+    right = pairs.join(lines, F.col("code").eqNullSafe(F.col("_code")) & (F.col("label") == F.col("_label")))
+    return n.select(right.select(F.count(F.lit(1))).scalar().alias("ok"), "n")
+
+
 def find_non_members(population: DataFrame, spine_raw: DataFrame) -> DataFrame:
     """Population rows whose code is not a spine code, such as world and income-group totals."""
     codes = spine_raw.select(F.col("iso3_code").alias("country_code"))

@@ -7,7 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from panelmart import jobs
+from panelmart.operators.profile import audit_join_key, join_key_quality
 from panelmart.oracles import oracle_queries
+from panelmart.sources.tables import load_sources
 from tests.compare import diff, duck
 
 # Jobs whose reference SQL is stated over the raw tables; the streaming jobs are tested elsewhere.
@@ -87,6 +89,12 @@ def test_shapes_match_the_stored_files(spark, sample):
             f.metadata.num_rows, len(f.schema_arrow.names), f.schema_arrow.names)
 
 
+def test_join_key_quality_counts_the_audit(spark, sample):
+    src = load_sources(spark, sample)
+    rows = audit_join_key(src.observations, src.spine_raw).collect()
+    assert tuple(join_key_quality(src.observations, src.spine_raw).first()) == (sum(r.correct for r in rows), len(rows))
+
+
 def test_source_profile_reports_every_section(spark, sample):
     rows = jobs.profile_sources(spark, sample).collect()
     sections = {r.section for r in rows}
