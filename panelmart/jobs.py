@@ -494,6 +494,11 @@ def approx_source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile.approx_source_profile(_sources(spark, source_dir).observations)
 
 
+def profile_new_loads(spark: SparkSession, source_dir: str, up_to: int | None = None, warehouse: str | None = None) -> DataFrame:
+    """The same profile kept up to date load by load from stored sketches."""
+    return incremental.profile_new_loads(warehouse_for(spark, source_dir, warehouse), _sources(spark, source_dir).observations, up_to)
+
+
 def unit_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile.unit_audit(_sources(spark, source_dir).observations)
 

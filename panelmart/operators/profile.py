@@ -166,6 +166,28 @@ def approx_source_profile(obs: DataFrame, relative_sd: float = 0.01, accuracy: i
     )
 
 
+def profile_sketches(obs: DataFrame, precision: int = 14, k: int = 800) -> DataFrame:
+    """Per load and attribute: rows, and sketches of its distinct names and areas and of its values.
+
+    Sketches of a few kilobytes each can be stored and merged, so a later load's profile needs no earlier row.
+    """
+    return obs.groupBy("load_batch", "attribute_description").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.hll_sketch_agg("country_name", precision).alias("names"), F.hll_sketch_agg("reporting_area", precision).alias("areas"),
+        F.kll_sketch_agg_double(F.col("value").cast("double"), k).alias("values"),
+    )
+
+
+def profile_from_sketches(sketches: DataFrame) -> DataFrame:
+    """The columns of :func:`approx_source_profile` from the sketches of any loads: counts within 5 %, the median's rank within 1 %."""
+    merged = sketches.groupBy("attribute_description").agg(
+        F.sum("n_rows").alias("n_rows"), F.hll_union_agg("names").alias("names"), F.hll_union_agg("areas").alias("areas"),
+        F.kll_merge_agg_double("values").alias("values"))
+    return merged.select(
+        "attribute_description", "n_rows", F.hll_sketch_estimate("names").alias("approx_names"), F.hll_sketch_estimate("areas").alias("approx_areas"),
+        F.when(F.kll_sketch_get_n_double("values") > 0, F.kll_sketch_get_quantile_double("values", F.lit(0.5))).alias("median_value"))
+
+
 def unit_audit(obs: DataFrame, attributes=KEPT_ATTRIBUTES) -> DataFrame:
     """Kept-attribute observations per unit and attribute, with distinct names."""
     kept = obs.where(F.col("attribute_description").isin(*attributes))

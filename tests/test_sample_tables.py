@@ -55,8 +55,18 @@ def test_unresolved_gate_fires_on_the_sample(spark, sample):
     assert jobs.unresolved_names(spark, sample).count() == 0
 
 
-def test_approximate_profile_keeps_its_error_bounds(spark, sample, con):
-    got = {r.attribute_description: r for r in jobs.approx_source_profile(spark, sample).collect()}
+def profiled_in_steps(spark, sample, scratch):
+    """The profile from sketches stored over three runs, the last of which finds nothing new."""
+    for last in (20, None):
+        jobs.profile_new_loads(spark, sample, up_to=last, warehouse=scratch)
+    return jobs.profile_new_loads(spark, sample, warehouse=scratch)
+
+
+@pytest.mark.parametrize("profile", [lambda spark, sample, _: jobs.approx_source_profile(spark, sample), profiled_in_steps])
+def test_approximate_profile_keeps_its_error_bounds(spark, sample, con, scratch, profile):
+    df = profile(spark, sample, scratch)
+    assert df.dtypes == jobs.approx_source_profile(spark, sample).dtypes
+    got = {r.attribute_description: r for r in df.collect()}
     exact = con.execute(
         "SELECT attribute_description, count(*), count(DISTINCT country_name), count(DISTINCT reporting_area) "
         "FROM supply_obs GROUP BY 1"
