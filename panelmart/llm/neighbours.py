@@ -104,7 +104,9 @@ def nearest(vectors: DataFrame, is_query, k: int = 10, factor: float = 1.0, vec_
     shards, blocks = shards_for(total, per_shard), shards_for(asking, per_block)
     deal = lambda n, seed: F.pmod(F.xxhash64("row", F.lit(seed)), F.lit(n)).cast("int")
     indexed = rows.select(F.size("v").alias("dims"), deal(shards, 1).alias("shard"), "id", "row", "v")
-    queries = rows.where("asks").select(F.size("v").alias("dims"), deal(blocks, 2).alias("block"), "id", "row", "v")
+    # Named anew, or Spark takes these columns for those of the indexed side and may leave them out.
+    own = [F.col(c).alias(c) for c in ("id", "row", "v")]
+    queries = rows.where("asks").select(F.size("v").alias("dims"), deal(blocks, 2).alias("block"), *own)
     # A pair of shard and block is one task's work, so both sides are repeated for the other's parts.
     left = indexed.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     right = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))

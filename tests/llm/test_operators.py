@@ -143,6 +143,7 @@ def test_neighbours_keep_rows_apart_that_share_an_id_or_have_none(spark):
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     got = sorted((r.query_id, r.score, r.rank, r.vec_id or -1) for r in neighbours.nearest(df, F.col("vec_id") == 5, k=3, per_shard=2).collect())
     assert got == sorted([(5, 0.0, 1, -1), (5, 1.0, 2, 5), (5, 3.0, 3, far + 1), (5, 1.0, 1, 5), (5, 1.0, 2, -1), (5, 2.0, 3, far + 1)])
+    assert neighbours.nearest(df, F.col("vec_id") == 5, k=3, per_shard=2).count() == 6  # no column is needed, and none may be lost
 
 
 def test_added_columns_may_have_names_that_documents_use(spark, scratch):
