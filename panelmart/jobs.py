@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from panelmart.operators import profile, resolve as rs
 from panelmart.operators import quality as q
 from panelmart.operators import reshape
-from panelmart.plans import incremental, marts, rebuild, refresh, scoring, track_record
+from panelmart.plans import double_counts, incremental, marts, outlook, rebuild, refresh, scoring, track_record
 from panelmart.plans.star import DIMENSION, MEASURE_FACT, PERIOD_FACT, Star, build_star, resolve
 from panelmart.schemas import define_layers, describe_layers
 from panelmart.session import checkpoint_dir, stash
@@ -321,6 +321,12 @@ def growth_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.growth_drivers(_panel(spark, source_dir)[3])
 
 
+def consumption_outlook(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every market's consumption in the next five years if its trend goes on, and how well that held before."""
+    src, mapping = _mapping(spark, source_dir)
+    return outlook.consumption_outlook(reshape.build_measure_fact(src.observations, mapping))
+
+
 def ranking_dropouts(spark: SparkSession, source_dir: str) -> DataFrame:
     _, _, star, p = _panel(spark, source_dir)
     card = marts.market_scorecard(p)
@@ -441,6 +447,17 @@ def strategy_track_record(spark: SparkSession, source_dir: str, horizon: int = 5
     return track_record.strategy_track_record(stash(p, "panel"), _scenarios(src), horizon, k)
 
 
+def walk_forward_weights(spark: SparkSession, source_dir: str, horizon: int = 5, k: int = 3) -> DataFrame:
+    """The weights that past picks speak for in every year, tested on the years that follow."""
+    p = _panel(spark, source_dir)[3]
+    return track_record.walk_forward_weights(stash(p, "panel"), horizon, k)
+
+
+def double_count_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far repeated source rows move every candidate of the ranking."""
+    return double_counts.double_count_impact(*_resolved(spark, source_dir))
+
+
 # -- profiling ----------------------------------------------------------------------
 
 

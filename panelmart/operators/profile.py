@@ -145,6 +145,11 @@ def duplicate_source_rows(obs: DataFrame) -> DataFrame:
     ).where(F.col("n_rows") > 1)
 
 
+def distinct_observations(obs: DataFrame) -> DataFrame:
+    """One row of every group of identical observations, whichever loads sent them; the load is left out."""
+    return obs.select(*DUPLICATE_COLUMNS).distinct()
+
+
 def stale_loads(obs: DataFrame) -> DataFrame:
     """Per load its rows, and those of them that a later load sends again with the same value."""
     later = F.max("load_batch").over(Window.partitionBy(*DUPLICATE_COLUMNS)) > F.col("load_batch")

@@ -20,7 +20,7 @@ later step reads its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelmart.functions.text import match_key
@@ -243,73 +243,50 @@ def spine_collisions(spine: DataFrame) -> DataFrame:
     return codes.unionByName(keys)
 
 
-def suggest_matches(resolution: DataFrame, spine: DataFrame, k: int = 3, start_band: int = 2) -> DataFrame:
-    """The ``k`` nearest spine label keys by edit distance for each name needing a rule.
+def _pairs_by_rarity(texts: DataFrame, text: str, frequency: DataFrame) -> DataFrame:
+    """Every distinct pair of neighbouring letters of each text, numbered from 0 from the rarest on (``{text}_place``)."""
+    place = F.row_number().over(Window.partitionBy(text).orderBy(F.coalesce("n_labels", F.lit(0)), "pair")) - 1
+    return texts.withColumn("pair", F.explode("pairs")).drop("pairs").join(frequency, "pair", "left").withColumn(f"{text}_place", place).drop("n_labels")
 
-    Names are those not matched exactly with a non-empty key. Exact at any scale
-    without comparing every name with every label: a pair whose lengths differ by
-    more than ``d`` has an edit distance above ``d``, so each round compares a name
-    only with labels whose length lies within ``d`` of its own and settles the
-    names that already have ``k`` candidates at distance ``<= d`` (nothing outside
-    the band can beat or tie them). Unsettled names go to the next round with
-    ``d`` doubled; when the band covers every length difference, all remaining
-    names settle. Ties are broken by candidate key. Resolution is not changed.
-    """
-    from pyspark.sql import Window
-
-    spark = resolution.sparkSession
-    names = (
-        resolution.where((F.col("tier") != EXACT) & F.col("match_key").isNotNull() & (F.col("match_key") != ""))
-        .select("source_name", F.col("match_key").alias("name_key"), F.length("match_key").alias("name_len"))
-    )
-    candidates = spine_lookup(spine).select(
-        F.col("match_key").alias("cand_key"), "iso3", F.length("match_key").alias("cand_len")
-    )
-    candidates = _checkpointed(candidates)
-    names = _checkpointed(names)
-    lengths = candidates.agg(F.min("cand_len").alias("lo"), F.max("cand_len").alias("hi")).first()
-    if lengths["lo"] is None or names.isEmpty():
-        return spark.createDataFrame([], "source_name string, rank int, match_key string, iso3 string, distance int")
-    name_lengths = names.agg(F.min("name_len").alias("lo"), F.max("name_len").alias("hi")).first()
-    widest = max(lengths["hi"] - name_lengths["lo"], name_lengths["hi"] - lengths["lo"], 0)
-
-    settled = []
-    pending = names
-    band = start_band
-    w = Window.partitionBy("source_name").orderBy(F.col("distance").asc(), F.col("cand_key").asc())
-    while True:
-        final = band >= widest
-        # Each name is paired only with candidate lengths inside its band.
-        probe = pending.withColumn("cand_len", F.explode(F.sequence(F.col("name_len") - band, F.col("name_len") + band)))
-        pairs = probe.join(candidates, "cand_len")
-        dist = F.levenshtein("name_key", "cand_key") if final else F.levenshtein("name_key", "cand_key", band)
-        scored = pairs.select("source_name", "cand_key", "iso3", dist.alias("distance"))
-        if not final:
-            scored = scored.where(F.col("distance") >= 0)
-        top = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-        top = _checkpointed(top)
-        if final:
-            settled.append(top)
-            break
-        done = top.groupBy("source_name").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= k).select("source_name")
-        settled.append(top.join(done, "source_name", "left_semi"))
-        pending = _checkpointed(pending.join(done, "source_name", "left_anti"))
-        if pending.isEmpty():
-            break
-        band *= 2
-
-    out = settled[0]
-    for part in settled[1:]:
-        out = out.unionByName(part)
-    return out.select(
-        "source_name",
-        F.col("rank").cast("int").alias("rank"),
-        F.col("cand_key").alias("match_key"),
-        "iso3",
-        F.col("distance").cast("int").alias("distance"),
-    )
 
+def suggest_matches(resolution: DataFrame, spine: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` nearest spine label keys by edit distance for each name needing a rule.
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise an intermediate result and cut its lineage, in the session's checkpoint folder."""
-    return stash(df, "suggest")
+    Names are those not matched exactly with a non-empty key; ties are broken by candidate key. Exact, but a name
+    meets only labels that can be near: one edit changes at most two pairs of neighbouring letters, so texts within
+    ``d`` edits have their rarest common pair among the ``2 d + 1`` rarest of each, unless neither has more than
+    ``2 d`` pairs. ``d`` is each name's own: the distance of the ``k``-th best label among those that share one of its
+    rarest pairs, or among the ``k`` shortest ones. Only a name that shares next to nothing with any label meets all
+    others of a length within ``d``. Resolution is not changed.
+    """
+    pairs = lambda c: F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(c)), lambda i: F.substr(F.col(c), i, F.lit(2))))
+    texts = lambda df, c: df.withColumn("pairs", F.filter(pairs(c), lambda p: F.length(p) == 2)).withColumn(f"{c}_pairs", F.size("pairs"))
+    needing = resolution.where((F.col("tier") != EXACT) & (F.col("match_key") != "")).select("source_name", F.col("match_key").alias("name"))
+    labels = stash(texts(spine_lookup(spine).select(F.col("match_key").alias("label"), "iso3"), "label"), "suggest-labels")
+    shortest = [r.label for r in labels.orderBy(F.length("label"), "label").select("label").limit(k).collect()]
+    if not shortest:
+        return needing.limit(0).select("source_name", F.lit(0).alias("rank"), F.col("name").alias("match_key"), F.col("name").alias("iso3"), F.lit(0).alias("distance"))
+
+    names = texts(needing.select("name").distinct(), "name")
+    frequency = F.broadcast(labels.select(F.explode("pairs").alias("pair")).groupBy("pair").agg(F.count(F.lit(1)).alias("n_labels")))  # 37 letters squared at most
+    name_pairs = _pairs_by_rarity(names, "name", frequency)
+    label_pairs = stash(_pairs_by_rarity(labels.drop("iso3"), "label", frequency), "suggest-pairs")
+
+    distance = F.levenshtein("name", "label")
+    order = Window.partitionBy("name").orderBy("distance", "label")
+    best = lambda met: met.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    likely = name_pairs.where("name_place < 3").join(label_pairs.where("label_place < 7"), "pair").select("name", "label").distinct()
+    found = best(likely.withColumn("distance", distance)).where(F.col("rank") == k).select("name", F.col("distance").alias("found"))
+    farthest = F.array_max(F.array(*[F.levenshtein("name", F.lit(s)) for s in shortest]))
+    within = stash(names.join(found, "name", "left").select("name", "name_pairs", F.least("found", farthest).alias("d")), "suggest-bounds")
+
+    both_short = (F.col("name_pairs") <= 2 * F.col("d")) & (F.col("label_pairs") <= 2 * F.col("d"))
+    sharing = name_pairs.drop("name_pairs").join(within, "name").where(F.col("name_place") <= 2 * F.col("d")).join(label_pairs, "pair").where(
+        (F.col("label_place") <= 2 * F.col("d")) & (F.abs(F.length("name") - F.length("label")) <= F.col("d")) & ~both_short)
+    length = F.explode(F.sequence(F.length("name") - F.col("d"), F.length("name") + F.col("d")))
+    unlike = within.where(F.col("name_pairs") <= 2 * F.col("d")).withColumn("length", length).join(
+        labels.withColumn("length", F.length("label")), "length").where(both_short)
+    met = sharing.select("name", "label", "d").distinct().unionByName(unlike.select("name", "label", "d"))
+    nearest = best(met.withColumn("distance", distance).where(F.col("distance") <= F.col("d")))
+    return needing.join(nearest, "name").join(labels.select("label", "iso3"), "label").select(
+        "source_name", F.col("rank").cast("int").alias("rank"), F.col("label").alias("match_key"), "iso3", F.col("distance").cast("int").alias("distance"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from panelmart.functions.numeric import pct_change
 from panelmart.operators.panel import minmax, ranked, top_k_per_group, value_at_offset
 from panelmart.plans.marts import GROWTH_ROWS
-from panelmart.plans.scoring import scenario_composites
+from panelmart.plans.scoring import DEFAULT, Strategy, composite, scenario_composites
 from panelmart.session import stash
 
 
@@ -64,3 +64,40 @@ def strategy_track_record(panel: DataFrame, scenarios: DataFrame, horizon: int =
     best = top_k_per_group(scored, ranking, ranked(scored, "composite", "iso3"), k)
     top = best.groupBy(*ranking).agg(F.avg("realized_growth").alias("top_growth"))
     return field.join(top, ranking).select(*ranking, "n_candidates", "top_growth", "field_growth")
+
+
+def walk_forward_weights(panel: DataFrame, horizon: int = 5, k: int = 3, steps: int = 20, default: Strategy = DEFAULT) -> DataFrame:
+    """Per starting year: the weights whose earlier picks had grown most by then, and how their next picks grew.
+
+    Weights are all multiples of ``1 / steps`` that add up to 1, those of ``default`` among them; its population
+    floor holds for all. Only picks whose ``horizon`` years had passed by a starting year count for its choice.
+    """
+    one = panel.sparkSession.createDataFrame(
+        [(0, default.w_growth, default.w_headroom, default.w_size, default.w_population, default.min_population)],
+        "scenario_id int, w_growth double, w_headroom double, w_size double, w_population double, min_population long")
+    scores = ["headroom_score", "pcgrowth_score", "size_score", "population_score"]
+    field = stash(scenario_composites(past_candidates(panel, horizon), one, per=("as_of",)).select(
+        "as_of", "iso3", *scores, "realized_growth"), "past-scores")
+
+    # Every candidate meets every strategy where it lies; a task sends on at most k candidates of each.
+    parts = ["growth", "headroom", "size", "population"]
+    left, weighed = F.lit(steps), field
+    for part in parts[:-1]:
+        weighed = weighed.withColumn(part, F.explode(F.sequence(F.lit(0), left)))
+        left = left - F.col(part)
+    weighed = weighed.withColumn("population", left)
+    weighed = weighed.select("as_of", *parts, "iso3", "realized_growth", composite(*[F.col(p) for p in parts]))
+    best = top_k_per_group(weighed, ["as_of", *parts], ranked(weighed, "composite", "iso3"), k)
+    tops = best.groupBy("as_of", *parts).agg(F.avg("realized_growth").alias("top_growth"))
+
+    known = Window.partitionBy(*parts).orderBy(F.col("as_of").cast("int")).rangeBetween(Window.unboundedPreceding, -horizon)
+    judged = tops.withColumn("past_growth", F.avg("top_growth").over(known))
+    order = F.when(F.col("past_growth").isNotNull(), F.struct(F.rint(F.col("past_growth") * 1e9), *parts[:-1]))
+    usual = F.lit(True)
+    for part in parts:
+        usual &= F.col(part) == round(getattr(default, f"w_{part}") * steps)
+    chosen = judged.groupBy("as_of").agg(
+        F.max_by(F.struct(*parts, "past_growth", "top_growth"), order).alias("best"), F.max(F.when(usual, F.col("top_growth"))).alias("default_growth"))
+    return chosen.where("best IS NOT NULL").select(
+        "as_of", *[(F.col(f"best.{p}") / steps).alias(f"w_{p}") for p in parts],
+        "best.past_growth", F.col("best.top_growth").alias("next_growth"), "default_growth")

@@ -55,6 +55,25 @@ def test_unresolved_gate_fires_on_the_sample(spark, sample):
     assert jobs.unresolved_names(spark, sample).count() == 0
 
 
+def test_double_counts_compare_two_rankings(spark, sample, con):
+    """Each side equals the reference ranking over its own source, one of which holds every observation once."""
+    once = duck(sample)
+    once.execute("CREATE OR REPLACE VIEW supply_obs AS SELECT DISTINCT * EXCLUDE (load_batch, loaded_at), 1 AS load_batch "
+                 f"FROM read_parquet('{sample}/supply_obs.parquet')")
+    df = jobs.double_count_impact(spark, sample)
+    got = {r.iso3: r for r in df.collect()}
+    for side, source in (("published", con), ("corrected", once)):
+        composites = {iso3: composite for iso3, *_, composite in source.execute(oracle_queries()["composite_scores"]).fetchall()}
+        sizes = dict(source.execute(f"SELECT iso3, market_size_kg FROM ({oracle_queries()['ranking_candidates']})").fetchall())
+        order = sorted(composites, key=lambda iso3: (-round(composites[iso3] * 1e9), iso3))
+        assert set(got) == set(order)
+        for rank, iso3 in enumerate(order, 1):
+            row = got[iso3]
+            assert row[f"rank_{side}"] == rank
+            assert row[f"composite_{side}"] == pytest.approx(composites[iso3], abs=1e-9)
+            assert row[f"market_size_{side}_kg"] == sizes[iso3]
+
+
 def profiled_in_steps(spark, sample, scratch):
     """The profile from sketches stored over three runs, the last of which finds nothing new."""
     for last in (20, None):
