@@ -14,8 +14,9 @@ from panelmart.session import stash
 class VantagePointTree:
     """Splits vectors by their distance to a vantage point, again and again, down to leaves."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, leaf: int = 64, seed: int = 3):
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, leaf: int = 256, seed: int = 3):
         self.ids, self.vectors, self.leaf = ids, vectors, leaf
+        self.squares = (vectors ** 2).sum(1)
         self.rng = np.random.default_rng(seed)
         self.root = self._build(np.arange(len(ids)))
 
@@ -50,15 +51,8 @@ class VantagePointTree:
             return
         if isinstance(node, np.ndarray):
             for start in range(0, len(node), 4096):  # a leaf of copies can be large
-                rows = node[start:start + 4096]
-                distance = _distances(queries[asking], self.vectors[rows])
-                ids = np.broadcast_to(self.ids[rows], distance.shape)
-                distance[ids == own[asking][:, None]] = np.inf
-                all_distances = np.concatenate([found[0][asking], distance], 1)
-                all_ids = np.concatenate([found[1][asking], np.where(np.isinf(distance), -1, ids)], 1)
-                best = np.lexsort((all_ids, all_distances))[:, :found[0].shape[1]]
-                found[0][asking] = np.take_along_axis(all_distances, best, 1)
-                found[1][asking] = np.take_along_axis(all_ids, best, 1)
+                for first in range(0, len(asking), 2048):
+                    self._offer(node[start:start + 4096], asking[first:first + 2048], queries, own, found)
             return
         point, radius, inner, outer = node
         distance = _distances(queries[asking], self.vectors[point][None])[:, 0]
@@ -70,6 +64,30 @@ class VantagePointTree:
             reach = found[0][asking[here], -1] * factor * (1 + 1e-12) + 1e-12
             self._visit(second, asking[here][gap <= reach], queries, own, found, factor)
 
+    def _offer(self, rows, asking, queries, own, found):
+        """Takes vectors of a leaf into the results of those queries that they are near enough to.
+
+        A matrix product rules out most pairs, with a margin far above its rounding errors; the others are measured exactly.
+        """
+        asked, vectors = queries[asking], self.vectors[rows]
+        sizes = (asked ** 2).sum(1)[:, None] + self.squares[rows]
+        too_far = sizes * (1 - 1e-9) - 2 * (asked @ vectors.T) > found[0][asking, -1:] ** 2
+        i, j = np.nonzero(~too_far & (self.ids[rows] != own[asking][:, None]))  # sizes beyond a double's range stay in
+        if not len(i):
+            return
+        hit, line = np.unique(i, return_inverse=True)
+        distance = np.full((len(hit), len(rows)), np.inf)
+        step = max(1, (1 << 22) // vectors.shape[1])
+        for start in range(0, len(i), step):
+            part = slice(start, start + step)
+            distance[line[part], j[part]] = np.sqrt(((asked[i[part]] - vectors[j[part]]) ** 2).sum(1))
+        ids = np.where(np.isinf(distance), -1, self.ids[rows])
+        all_distances = np.concatenate([found[0][asking[hit]], distance], 1)
+        all_ids = np.concatenate([found[1][asking[hit]], ids], 1)
+        best = np.lexsort((all_ids, all_distances))[:, :found[0].shape[1]]
+        found[0][asking[hit]] = np.take_along_axis(all_distances, best, 1)
+        found[1][asking[hit]] = np.take_along_axis(all_ids, best, 1)
+
 
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Euclidean distances in double precision, from differences rather than products, so equal vectors are at 0."""
@@ -87,7 +105,7 @@ def usable(vector: str):
 
 
 def nearest(vectors: DataFrame, is_query, k: int = 10, factor: float = 1.0, vec_id: str = "vec_id", vector: str = "embedding",
-            per_shard: int = 20_000, per_block: int = 5_000) -> DataFrame:
+            per_shard: int = 20_000, per_block: int = 20_000) -> DataFrame:
     """The ``k`` nearest vectors to each row for which ``is_query`` holds, itself excepted.
 
     Rows are dealt by hash into shards of about ``per_shard``, each indexed by one tree. Every

@@ -137,6 +137,21 @@ def test_nearest_equal_brute_force_with_copies_and_unusable_vectors(spark):
     assert not got
 
 
+@pytest.mark.parametrize("dims, scale", [(2, 1.0), (16, 1e-6), (16, 1e9)])
+def test_tree_finds_the_nearest_among_many_copies(dims, scale):
+    rng = np.random.default_rng(9)
+    vectors = rng.normal(size=(1500, dims)) * scale
+    vectors[200:900] = vectors[3]
+    vectors[900:1000] = vectors[3] * (1 + 1e-12)  # nearer than a matrix product can tell
+    own = np.arange(0, 1500, 25)
+    ids, distances = neighbours.VantagePointTree(np.arange(1500), vectors).search(vectors[own], own, 7)
+    for q, found, score in zip(own, ids, distances):
+        distance = np.sqrt(((vectors - vectors[q]) ** 2).sum(1))
+        distance[q] = np.inf
+        expected = np.lexsort((np.arange(1500), distance))[:7]
+        assert found.tolist() == expected.tolist() and np.allclose(score, distance[expected], rtol=1e-12, atol=0)
+
+
 def test_neighbours_keep_rows_apart_that_share_an_id_or_have_none(spark):
     far = 2 ** 60
     rows = [(5, [0.0, 1.0]), (5, [0.0, 2.0]), (None, [0.0, 1.0]), (far + 1, [0.0, 4.0]), (far + 3, [9.0, 1.0])]
