@@ -317,11 +317,12 @@ def similar_components(docs: DataFrame, similarity: Similarity = Similarity(), d
     meet in tasks of about ``per_task`` sets, where :func:`trie_join` decides. A larger group is cut into
     blocks, and every two blocks meet. No link is lost. A document without words, or with a null text, is
     linked with nothing.
+
+    Lists that grow with the documents are joined by sorting, whatever their size: none is gathered to be broadcast.
     """
     inner = identified(docs, doc_id, text)
     members = stash(measured_sets(inner, similarity, shards_for(total_bytes(inner), per_bucket)), "members")
     one_each = members.where("candidate").groupBy("node").agg(F.min("doc").alias("doc"))
-    # The list grows with the documents, so both sides are dealt by id, whatever the size.
     texts = stash(inner.join(one_each.hint("merge"), "doc"), "texts")
     groups = components(candidate_links(texts, similarity, shards_for(total_bytes(texts), per_bucket)))
     blocks = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / per_task).cast("int").alias("_blocks"))
@@ -354,20 +355,21 @@ def similar_components(docs: DataFrame, similarity: Similarity = Similarity(), d
         other = np.flatnonzero(label != np.arange(len(nodes)))
         return pa.table({"a": pa.array(nodes[other], pa.int64()), "b": pa.array(nodes[label[other]], pa.int64())})
 
-    sets = texts.join(chosen, "node").select("text", "node", "tasks").mapInArrow(gather, "tasks array<string>, node long, shingles binary")
+    sets = texts.join(chosen.hint("merge"), "node").select("text", "node", "tasks").mapInArrow(gather, "tasks array<string>, node long, shingles binary")
     links = sets.select(F.explode("tasks").alias("task"), "node", "shingles").groupBy("task").applyInArrow(link, "a long, b long")
-    labelled = members.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labelled = members.join(components(links).hint("merge"), "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = labelled.where("component is not null").groupBy("component").agg(F.min("doc").alias("_first"))
-    ids = labelled.join(smallest, "component", "left").select("doc", "n_shingles", F.coalesce("_first", "doc").alias("component_id"))
+    ids = labelled.join(smallest.hint("merge"), "component", "left").select("doc", "n_shingles", F.coalesce("_first", "doc").alias("component_id"))
     null = lambda c: F.when(F.col(c) != -2 ** 63, F.col(c))
     return ids.select(null("doc").alias("doc_id"), "n_shingles", null("component_id").alias("component_id"))
 
 
-def one_of_similar(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def one_of_similar(docs: DataFrame, similarity: Similarity = Similarity(), most_broadcast: int = 500_000) -> DataFrame:
     """The documents, with one row alone, that with the smallest id, of each group of :func:`similar_components`.
 
     A null id comes after all others. Where ids are null or come back, rows are numbered by id first, so every
     row is a document of its own and one of equal rows stays. Documents without words all stay.
+    Up to ``most_broadcast`` ids of rows that go are sent to every task, at about 64 bytes each.
     """
     rows, key = docs, "doc_id"
     if not docs.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1 or doc_id is null").isEmpty():
@@ -375,6 +377,7 @@ def one_of_similar(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
         order = F.col(key).asc_nulls_last(), F.xxhash64(*docs.columns)
         rows, key = stash(docs.orderBy(*order).withColumn("_row", F.monotonically_increasing_id()), "numbered"), "_row"
     groups = similar_components(rows, similarity, doc_id=key)
-    # Stored, so that Spark knows its size: a short list reaches every task and no text is moved.
     others = stash(groups.where("component_id < doc_id").select(F.col("doc_id").alias(key)), "similar")
+    # A short list reaches every task and no text is moved. A longer one would fill the driver's memory.
+    others = others.hint("broadcast" if others.count() <= most_broadcast else "merge")
     return rows.join(others, key, "left_anti").select(docs.columns)

@@ -156,3 +156,17 @@ def test_one_row_of_similar_documents_stays_whatever_their_ids(spark):
     kept = lambda rows: sorted(map(tuple, jaccard.one_of_similar(spark.createDataFrame(rows, "doc_id long, text string"), similar).collect()), key=str)
     assert kept(rows) == sorted([(4, a + " more"), (3, b), (3, c), (None, None), (9, ""), (9, "")], key=str)
     assert kept([(2, a), (1, a), (5, b)]) == [(1, a), (5, b)]
+
+
+def test_lists_that_grow_with_the_documents_are_not_broadcast(spark):
+    a, b = (" ".join(f"{x}{i}" for i in range(60)) for x in "ab")
+    docs = spark.createDataFrame([(1, a), (2, a + " more"), (3, b), (4, b)], "doc_id long, text string")
+
+    def run(df):
+        rows = sorted(map(tuple, df.collect()))
+        return rows, "Broadcast" in df._jdf.queryExecution().executedPlan().toString()
+
+    rows, broadcast = run(jaccard.similar_components(docs).select("doc_id", "component_id"))
+    assert rows == [(1, 1), (2, 1), (3, 3), (4, 3)] and not broadcast
+    for most, expected in ((0, False), (2, True)):
+        assert run(jaccard.one_of_similar(docs, most_broadcast=most)) == ([(1, a), (3, b)], expected)
