@@ -40,7 +40,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The place of every piece of a document in sequences of 2048 tokens."""
+    """The tokens of every piece of a document, and its place in sequences of 2048 tokens."""
     return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
 
 

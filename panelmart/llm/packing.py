@@ -14,7 +14,7 @@ from panelmart.llm.common import shards_for
 from panelmart.llm.tokens import WordCachedTokenizer, slices
 from panelmart.session import stash
 
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
 
 
 @dataclass(frozen=True)
@@ -78,22 +78,23 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
 def tokenized_pieces(docs: DataFrame, tokenizer: str, longest: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Each document's ids, ended by id 0, in pieces of at most ``longest``; only longer documents are cut.
 
-    A null or empty text is the single id 0. ``ids_crc32`` is over little-endian 32-bit ids.
+    A null or empty text is the single id 0. ``ids`` holds a piece's tokens as little-endian unsigned
+    32-bit integers, and ``ids_crc32`` is their checksum.
     """
     def cut(batches):
         encoder = WordCachedTokenizer(tokenizer)
         for batch in batches:
-            rows = []
-            ids_of = (ids for part in slices(batch.column(1).to_pylist()) for ids in encoder.ids(part))
-            for doc, ids in zip(batch.column(0).to_pylist(), ids_of):
-                ids += b"\0\0\0\0"
-                for piece, at in enumerate(range(0, len(ids), 4 * longest)):
-                    part = ids[at:at + 4 * longest]
-                    rows.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            columns = list(zip(*rows)) or [[]] * 5
-            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                             ["doc_id", "piece", "start", "length", "ids_crc32"])
+            names = iter(batch.column(0).to_pylist())
+            for texts in slices(batch.column(1).to_pylist()):
+                rows = []
+                for ids, doc in zip(encoder.ids(texts), names):
+                    ids += b"\0\0\0\0"
+                    for piece, at in enumerate(range(0, len(ids), 4 * longest)):
+                        part = ids[at:at + 4 * longest]
+                        rows.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part), part))
+                kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
+                                                 ["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
 
     return docs.select(F.col(doc_id).cast("long").alias("doc_id"), text).mapInArrow(cut, PIECES)
 
@@ -124,5 +125,9 @@ def pack(pieces: DataFrame, capacity: Capacity = Capacity(), per_lot: int = 10_0
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: Capacity = Capacity(), doc_id: str = "doc_id",
                    text: str = "text") -> DataFrame:
-    """All documents packed: one row per piece with its place, see :func:`tokenized_pieces` and :func:`pack`."""
-    return pack(tokenized_pieces(docs, tokenizer, capacity.tokens, doc_id, text), capacity)
+    """All documents packed: one row per piece with its tokens and its place, see :func:`tokenized_pieces` and :func:`pack`.
+
+    The ``ids`` of a sequence's pieces, joined by ``offset``, are the sequence.
+    """
+    packed = pack(tokenized_pieces(docs, tokenizer, capacity.tokens, doc_id, text), capacity)
+    return packed.select(*[c for c in packed.columns if c != "ids"], "ids")

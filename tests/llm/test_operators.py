@@ -62,6 +62,20 @@ def test_packing_round_trip(spark):
     assert max(sequences.values()) <= 256 and len(sequences) <= len(first_fit)
 
 
+def test_packed_sequences_hold_the_tokens_of_every_document(spark):
+    docs, spec = docs_of(spark), tokenizer_file("word_bpe_49k.json")
+    rows = sorted(packing.pack_documents(docs, spec, packing.Capacity(tokens=256)).collect(), key=lambda r: r.offset)
+    sequences = {}
+    for r in rows:
+        sequences[r.sequence_id] = sequences.get(r.sequence_id, b"") + r.ids
+    whole = {}
+    for r in sorted(rows, key=lambda r: r.start):
+        whole[r.doc_id] = whole.get(r.doc_id, b"") + sequences[r.sequence_id][4 * r.offset:4 * (r.offset + r.length)]
+    tokens = WordCachedTokenizer(spec).tokenizer
+    want = {r.doc_id: tokens.encode(r.text or "", add_special_tokens=False).ids + [0] for r in docs.collect()}
+    assert {doc: np.frombuffer(ids, "<u4").tolist() for doc, ids in whole.items()} == want
+
+
 @pytest.mark.parametrize("rule", ["residual", "dot"])
 def test_best_fit_keeps_every_capacity(rule):
     lengths = np.random.default_rng(1).integers(1, 100, 500)
