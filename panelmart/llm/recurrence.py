@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelmart.llm.common import shards_for, total_bytes
-from panelmart.session import stash
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_VALUES = np.random.default_rng(11).integers(1, 2 ** 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -145,12 +144,32 @@ def text_slices(ids: list, texts: list, most: int = 1_000_000):
         yield ids[start:], texts[start:]
 
 
-def dealt(rows: np.ndarray, bucket: np.ndarray, buckets: int) -> list[bytes]:
-    """The rows of each bucket as bytes."""
+def squeezed(data: bytes) -> bytes:
+    """The data compressed for an exchange, after its length."""
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True) if data else b""
+
+
+def restored(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True) if data else b""
+
+
+def squeezed_rows(rows: np.ndarray) -> bytes:
+    """Rows of three 64-bit numbers, compressed. All first bytes go together, then all second ones: in rows ordered by document most repeat."""
+    return squeezed(np.ascontiguousarray(rows).view(np.uint8).T.tobytes())
+
+
+def restored_rows(parts: list[bytes]) -> np.ndarray:
+    """The rows of all parts, one part after the other."""
+    rows = [np.ascontiguousarray(np.frombuffer(restored(p), np.uint8).reshape(24, -1).T).view(np.int64) for p in parts if p]
+    return np.concatenate(rows) if rows else np.zeros((0, 3), np.int64)
+
+
+def dealt(rows: np.ndarray, bucket: np.ndarray, buckets: int, to_bytes: Callable[[np.ndarray], bytes] = np.ndarray.tobytes) -> list[bytes]:
+    """The rows of each bucket as bytes, in the order given."""
     order = np.argsort(bucket, kind="stable")
     bounds = np.searchsorted(bucket[order], np.arange(buckets + 1))
     rows = rows[order]
-    return [rows[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
+    return [to_bytes(rows[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
 
 
 def groups_of(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -163,16 +182,19 @@ def groups_of(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _recurs(rows: np.ndarray, across: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Rows (key, document, place) ordered by key, and whether each one's key has another row, or another document."""
-    order, starts, group = groups_of(rows[:, 0])
-    rows = rows[order]
+    """Whether the key of each row (key, document, place) has another row, or another document, and whether the row is its key's first."""
+    again, first = np.zeros(len(rows), bool), np.zeros(len(rows), bool)
     if not len(rows):
-        return rows, np.zeros(0, bool)
+        return again, first
+    order, starts, group = groups_of(rows[:, 0])
     if across:
-        several = np.minimum.reduceat(rows[:, 1], starts) != np.maximum.reduceat(rows[:, 1], starts)
+        docs = rows[order, 1]
+        several = np.minimum.reduceat(docs, starts) != np.maximum.reduceat(docs, starts)
     else:
         several = np.diff(np.append(starts, len(rows))) > 1
-    return rows, several[group]
+    again[order] = several[group]
+    first[order[starts]] = True
+    return again, first
 
 
 def recurring_anchors(docs: DataFrame, windows: Windows, across: bool, buckets: int, most_rows: int = 1_500_000) -> DataFrame:
@@ -186,13 +208,15 @@ def recurring_anchors(docs: DataFrame, windows: Windows, across: bool, buckets:
         held, size = [], 0
 
         def flush():
-            rows, again = _recurs(np.concatenate(held), across)
+            rows = np.concatenate(held)
+            again, first = _recurs(rows, across)
             again |= (rows[:, 3] == 1) & (not across)
+            first &= again
             rows = np.ascontiguousarray(rows[:, :3])
-            first = again & np.append(True, rows[1:, 0] != rows[:-1, 0])
             bucket = (rows[:, 0].view(np.uint64) % np.uint64(buckets)).astype(np.int32)
-            parts = [dealt(rows[~again], bucket[~again], buckets), dealt(rows[first], bucket[first], buckets),
-                     dealt(rows[again], (mixed(rows[again, 1].view(np.uint64)) % np.uint64(buckets)).astype(np.int32), buckets)]
+            anywhere = (mixed(rows[again, 1].view(np.uint64)) % np.uint64(buckets)).astype(np.int32)
+            parts = [dealt(part, to, buckets, squeezed_rows) for part, to in (
+                (rows[~again], bucket[~again]), (rows[first], bucket[first]), (rows[again], anywhere))]
             return pa.RecordBatch.from_arrays([pa.array(range(buckets), pa.int32()), *[pa.array(p, pa.binary()) for p in parts]],
                                               ["bucket", "open", "witness", "settled"])
 
@@ -209,12 +233,11 @@ def recurring_anchors(docs: DataFrame, windows: Windows, across: bool, buckets:
             yield flush()
 
     def settle(table: pa.Table) -> pa.Table:
-        read = lambda c: np.frombuffer(b"".join(table.column(c).to_pylist()), np.int64).reshape(-1, 3)
-        waiting, witness, settled = read("open"), read("witness"), read("settled")
+        waiting, witness, settled = (restored_rows(table.column(c).to_pylist()) for c in ("open", "witness", "settled"))
         tagged = np.concatenate([np.column_stack([waiting, np.ones(len(waiting), np.int64)]),
                                  np.column_stack([witness, np.zeros(len(witness), np.int64)])])
-        rows, again = _recurs(tagged, across)
-        found = np.concatenate([settled, rows[again & (rows[:, 3] == 1), :3]])
+        again, _ = _recurs(tagged, across)
+        found = np.concatenate([settled, tagged[again & (tagged[:, 3] == 1), :3]])
         return pa.table({c: pa.array(found[:, i]) for i, c in enumerate(("key", "doc", "place"))})
 
     return (docs.mapInArrow(find, "bucket int, open binary, witness binary, settled binary")
@@ -244,7 +267,7 @@ def recurring_spans(docs: DataFrame, windows: Windows, index: Index, across: boo
         size = 0
 
         def flush():
-            rows = [(s, b"".join(t), np.array([len(x) for x in t], np.int32).tobytes(), np.array(o, np.int64).tobytes())
+            rows = [(s, squeezed(b"".join(t)), np.array([len(x) for x in t], np.int32).tobytes(), squeezed_rows(np.array(o, np.int64)))
                     for s, (t, o) in enumerate(zip(texts_of, owners)) if o]
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 3))],
                                               ["shard", "texts", "lengths", "owners"])
@@ -282,9 +305,9 @@ def recurring_spans(docs: DataFrame, windows: Windows, index: Index, across: boo
         known: dict[bytes, int] = {}
         numbers, places = [], []
         for texts, lengths, owned in zip(*(table.column(c).to_pylist() for c in ("texts", "lengths", "owners"))):
-            ends = np.cumsum(np.frombuffer(lengths, np.int32)).tolist()
+            texts, ends = restored(texts), np.cumsum(np.frombuffer(lengths, np.int32)).tolist()
             here = np.array([known.setdefault(texts[a:b], len(known)) for a, b in zip([0, *ends[:-1]], ends)])
-            rows = np.frombuffer(owned, np.int64).reshape(-1, 3)
+            rows = restored_rows([owned])
             numbers.append(here[rows[:, 0]])
             places.append(rows[:, 1:])
         number, place = np.concatenate(numbers), np.concatenate(places)
@@ -322,8 +345,12 @@ def recurring_spans(docs: DataFrame, windows: Windows, index: Index, across: boo
 
 
 def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """``docs`` with ``checks``, ``starts`` and ``stops``: the spans of all rows that share the row's id, or null."""
-    lists = stash(spans, "spans").groupBy("doc").agg(*[F.collect_list(c).alias(f"{c}s") for c in ("check", "start", "stop")])
+    """``docs`` with ``checks``, ``starts`` and ``stops``: the spans of all rows that share the row's id, or null.
+
+    Where ``docs`` are the very columns that the spans were found in, Spark exchanges their texts once for both joins,
+    unless the spans were stored in between.
+    """
+    lists = spans.groupBy("doc").agg(*[F.collect_list(c).alias(f"{c}s") for c in ("check", "start", "stop")])
     return docs.join(lists, "doc", "left")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from panelmart.llm.recurrence import Windows, identified, merged, recurring_spans, with_spans
 from panelmart.llm.suffix_sorting import sorted_suffixes
+from panelmart.session import stash
 
 
 def recurring_windows(windows: Windows, texts: list[bytes], smallest: np.ndarray, shared: np.ndarray) -> np.ndarray:
@@ -69,7 +70,7 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 200, doc_id: str = "doc_i
     names = docs.columns
     keyed = docs.select(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(names)],
                         F.coalesce(F.col(doc_id).cast("long"), F.lit(-2 ** 63)).alias("doc"))
-    joined = with_spans(keyed, spans).select(*[f"c{i}" for i in range(len(names))], "checks", "starts", "stops")
+    joined = with_spans(keyed, stash(spans, "spans")).select(*[f"c{i}" for i in range(len(names))], "checks", "starts", "stops")
     at = names.index(text)
 
     def cut(batches):

@@ -8,7 +8,7 @@ import pytest
 
 from panelmart.llm import fm_index, jaccard, suffix_dedup
 from panelmart.llm.components import components
-from panelmart.llm.recurrence import merged, with_spans, identified
+from panelmart.llm.recurrence import identified, merged, restored_rows, squeezed_rows, with_spans
 from panelmart.llm.suffix_sorting import BucketQueue, sorted_suffixes
 
 ROWS = "doc_id long, text string, doc string, shard int"
@@ -48,6 +48,26 @@ def test_repeats_equal_brute_force(spark, find, length, words):
     assert {i: got[i] for i, *_ in rows} == covered(rows, length, words)
 
 
+def test_texts_are_exchanged_once_to_find_and_to_cut_repeats(spark):
+    docs = spark.createDataFrame(made_up(2), ROWS)
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = with_spans(identified(docs, "doc_id", "text"), fm_index.repeated_words(docs, 5))
+        assert len(found.collect()) == docs.count()
+        assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+
+
+def test_exchanged_rows_are_small_and_come_back_as_they_were():
+    rng = np.random.default_rng(3)
+    rows = np.stack([rng.integers(-2 ** 63, 2 ** 63 - 1, 5000), np.repeat(np.arange(100), 50), np.arange(5000) << 31], 1)
+    parts = [squeezed_rows(rows[:2000]), squeezed_rows(rows[:0]), squeezed_rows(rows[2000:])]
+    assert (restored_rows(parts) == rows).all() and restored_rows([b""]).shape == (0, 3)
+    assert sum(map(len, parts)) < rows.nbytes / 2
+
+
 def test_long_words_of_two_letters_stay_apart(spark):
     # The two words swap letters by the parity of ones in the place: sums of powers modulo 2^64 can't tell them apart.
     one, other = ("".join(letters[bin(i).count("1") % 2] for i in range(2048)) for letters in ("ab", "ba"))
